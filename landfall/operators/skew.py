@@ -1,0 +1,53 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task, so a key holding a third
+of a table makes one task do a third of the work. Keys above a share of the
+big side are found with one aggregation (map-side combined, so the hot key
+costs nothing extra to count). There can be at most ``1 / min_share`` of
+them, a proven bound, so the small side's rows for those keys are broadcast
+and the hot rows are joined where they sit. All other rows take the normal
+shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(big: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """Keys of ``big`` holding at least ``min_share`` of its rows (at most
+    ``1 / min_share`` rows)."""
+    total = big.select(F.count(F.lit(1))).scalar()
+    return (
+        big.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= total * F.lit(min_share))
+        .select(key)
+    )
+
+
+def join_splitting_hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    min_share: float = 0.01,
+) -> DataFrame:
+    """``big.join(small, key, how)`` for ``how`` in left, inner, left_semi and
+    left_anti, with hot keys of ``big`` joined by broadcast.
+
+    ``small`` must hold a bounded number of rows per key (typically one), so
+    that its rows for the hot keys are bounded too.
+    """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = F.broadcast(hot_keys(big, key, min_share).withColumn("_hot", F.lit(True)))
+    tagged = big.join(hot, key, "left")
+    big_hot = tagged.filter(F.col("_hot")).drop("_hot")
+    big_cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    small_hot = small.join(hot.drop("_hot"), key, "left_semi")
+    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(
+        big_cold.join(small, key, how)
+    )
