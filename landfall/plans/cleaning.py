@@ -19,6 +19,8 @@ from landfall.operators.facts import stamp_audit as stamp
 from landfall.operators.skew import join_splitting_hot_keys
 from landfall.plans.common import (
     DEFAULT_AS_OF,
+    HASH_KEY_SQL,
+    INPUTS_SQL,
     conformed_transactions,
     conformed_users,
     ts,
@@ -179,3 +181,106 @@ def orphan_incoming_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return join_splitting_hot_keys(lines, orphan_keys, "user_id", "left_semi").select(
         "file_id", "line_no", "user_id"
     )
+
+
+_DMY = "regexp_full_match({0}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')"
+
+PARSE_BIRTH_DATES_SQL = f"""
+SELECT date_of_birth AS raw,
+       CASE WHEN {_DMY.format('date_of_birth')} THEN CAST(try_strptime(date_of_birth, '%d/%m/%Y') AS DATE) END AS parsed,
+       count(*) AS n_lines
+FROM user_rows WHERE date_of_birth IS NOT NULL GROUP BY date_of_birth
+"""
+
+PARSE_TRANSACTION_DATES_SQL = f"""
+SELECT transaction_date AS raw,
+       CASE WHEN {_DMY.format('transaction_date')} THEN try_strptime(transaction_date, '%d/%m/%Y') END AS parsed,
+       count(*) AS n_lines
+FROM txn_rows WHERE transaction_date IS NOT NULL GROUP BY transaction_date
+"""
+
+_USER_MISSING = """list_filter([CASE WHEN name IS NULL THEN 'name' END, CASE WHEN email IS NULL THEN 'email' END,
+                    CASE WHEN dob IS NULL THEN 'date_of_birth' END], lambda x: x IS NOT NULL)"""
+_TXN_MISSING = """list_filter([CASE WHEN has_id AND id IS NULL THEN 'id' END, CASE WHEN user_id IS NULL THEN 'user_id' END,
+                    CASE WHEN amount IS NULL THEN 'amount' END,
+                    CASE WHEN transaction_date IS NULL THEN 'transaction_date' END], lambda x: x IS NOT NULL)"""
+
+CONFORM_USERS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, line_no, name, email, dob AS date_of_birth, {_USER_MISSING} AS missing FROM ulines
+"""
+
+CONFORM_TRANSACTIONS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, line_no, id, user_id, amount, transaction_date FROM tlines
+"""
+
+REJECT_USERS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, line_no, name, email, raw_dob AS raw_date_of_birth, {_USER_MISSING} AS reasons
+FROM ulines WHERE name IS NULL OR email IS NULL OR dob IS NULL
+"""
+
+REJECT_TRANSACTIONS_SQL = f"""
+WITH {INPUTS_SQL},
+tm AS (SELECT *, {_TXN_MISSING} AS missing FROM tlines),
+dup AS (SELECT file_id, id, true AS is_dup FROM tm WHERE len(missing) = 0 AND id IS NOT NULL
+        GROUP BY file_id, id HAVING count(DISTINCT {{'u': user_id, 'a': amount, 't': transaction_date}}) >= 2),
+r AS (SELECT tm.file_id, tm.line_no, tm.id,
+             CASE WHEN dup.is_dup THEN list_append(tm.missing, 'duplicate_id') ELSE tm.missing END AS reasons
+      FROM tm LEFT JOIN dup ON dup.file_id = tm.file_id AND dup.id = tm.id)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+DROP_INCOMPLETE_TRANSACTIONS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, line_no, id, user_id, amount, transaction_date FROM tcomplete
+"""
+
+DEDUP_USERS_BY_EMAIL_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, email, min(line_no) AS line_no, arg_min(name, line_no) AS name,
+       arg_min(dob, line_no) AS date_of_birth, count(*) AS n_lines
+FROM uvalid GROUP BY file_id, email
+"""
+
+DEDUP_TRANSACTIONS_EXACT_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, id, user_id, amount, transaction_date, count(*) AS n_lines, min(line_no) AS first_line
+FROM tcomplete GROUP BY file_id, id, user_id, amount, transaction_date
+"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT id, count(DISTINCT {{'u': user_id, 'a': amount, 't': transaction_date}}) AS n_versions,
+       count(*) AS n_lines, list(DISTINCT file_id ORDER BY file_id) AS file_ids
+FROM tcomplete WHERE id IS NOT NULL GROUP BY id
+HAVING count(DISTINCT {{'u': user_id, 'a': amount, 't': transaction_date}}) >= 2
+"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH {INPUTS_SQL},
+r AS (SELECT 'users' AS table_name, file_id, unnest({_USER_MISSING}) AS reason FROM ulines
+      UNION ALL
+      SELECT 'transactions', file_id, unnest({_TXN_MISSING}) FROM tlines)
+SELECT table_name, reason, count(*) AS n_lines, count(DISTINCT file_id) AS n_files FROM r GROUP BY table_name, reason
+"""
+
+HASH_EMAIL_KEY_SQL = f"""
+SELECT DISTINCT email, {HASH_KEY_SQL.format('email')} AS user_id FROM user_rows WHERE email IS NOT NULL
+"""
+
+STAMP_AUDIT_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT DISTINCT file_id, id, user_id, amount, transaction_date,
+       TIMESTAMP '2025-09-01 00:00:00' AS created_at, TIMESTAMP '2025-09-01 00:00:00' AS updated_at
+FROM tcomplete
+"""
+
+ORPHAN_INCOMING_TRANSACTIONS_SQL = f"""
+WITH {INPUTS_SQL},
+known AS (SELECT user_id FROM user_history
+          UNION SELECT {HASH_KEY_SQL.format('email')} FROM ulines WHERE email IS NOT NULL)
+SELECT file_id, line_no, user_id FROM tlines t
+WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.user_id = t.user_id)
+"""

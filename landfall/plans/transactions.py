@@ -11,7 +11,7 @@ from landfall.operators import scd2
 from landfall.operators.cleaning import collapse_repeats, complete_transactions, loadable_transactions, transaction_rejects
 from landfall.operators.facts import FACT_COLUMNS, FACT_SCHEMA, apply_fact_steps, stamp_audit
 from landfall.operators.skew import join_splitting_hot_keys
-from landfall.plans.common import DEFAULT_AS_OF, conformed_transactions, transactions_files, ts
+from landfall.plans.common import DEFAULT_AS_OF, INPUTS_SQL, conformed_transactions, transactions_files, ts
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
 
@@ -106,3 +106,63 @@ def transactions_with_current_user(spark: SparkSession, folder: str) -> DataFram
 def transactions_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored transaction as one JSON object, NULLs kept."""
     return rows_to_json(stored_fact(spark, folder), "id")
+
+
+_FACT = "id, user_id, amount, transaction_date, created_at, updated_at"
+
+UPSERT_TRANSACTIONS_SQL = f"""
+WITH {INPUTS_SQL},
+latest AS (SELECT * FROM tloadable QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_id DESC) = 1),
+j AS (SELECT s.id AS s_id, s.user_id AS s_user_id, s.amount AS s_amount, s.transaction_date AS s_date,
+             s.created_at AS s_created, s.updated_at AS s_updated, l.*,
+             l.user_id IS DISTINCT FROM s.user_id OR l.amount IS DISTINCT FROM s.amount
+               OR l.transaction_date IS DISTINCT FROM s.transaction_date AS differs
+      FROM txn_store s FULL JOIN latest l ON l.id = s.id)
+SELECT coalesce(id, s_id) AS id,
+       CASE WHEN id IS NULL THEN s_user_id ELSE user_id END AS user_id,
+       CASE WHEN id IS NULL THEN s_amount ELSE amount END AS amount,
+       CASE WHEN id IS NULL THEN s_date ELSE transaction_date END AS transaction_date,
+       coalesce(s_created, TIMESTAMP '2025-09-01 00:00:00') AS created_at,
+       CASE WHEN id IS NOT NULL AND (s_id IS NULL OR differs) THEN TIMESTAMP '2025-09-01 00:00:00'
+            ELSE s_updated END AS updated_at
+FROM j
+"""
+
+REPLAY_TRANSACTIONS_FILES_SQL = f"""
+WITH {INPUTS_SQL},
+seqd AS (
+  SELECT id, 0 AS step, user_id, amount, transaction_date, created_at, updated_at, CAST(NULL AS TIMESTAMP) AS as_of
+  FROM txn_store
+  UNION ALL SELECT id, seq, user_id, amount, transaction_date, NULL, NULL, landed_at FROM tloadable),
+flagged AS (
+  SELECT *, step > 0 AND (lag(step) OVER w IS NULL OR user_id IS DISTINCT FROM lag(user_id) OVER w
+                          OR amount IS DISTINCT FROM lag(amount) OVER w
+                          OR transaction_date IS DISTINCT FROM lag(transaction_date) OVER w) AS changed,
+         first_value(created_at) OVER (PARTITION BY id ORDER BY step) AS stored_created,
+         min(as_of) OVER (PARTITION BY id) AS first_as_of
+  FROM seqd WINDOW w AS (PARTITION BY id ORDER BY step)),
+kept AS (SELECT * FROM flagged WHERE step = 0 OR changed
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY step DESC) = 1)
+SELECT id, user_id, amount, transaction_date, coalesce(stored_created, first_as_of) AS created_at,
+       CASE WHEN step = 0 THEN updated_at ELSE as_of END AS updated_at
+FROM kept
+"""
+
+LOAD_TRANSACTIONS_IF_EMPTY_SQL = f"""
+WITH {INPUTS_SQL},
+clean AS (SELECT DISTINCT file_id, seq, landed_at, id, user_id, amount, transaction_date FROM tcomplete)
+SELECT id, user_id, amount, transaction_date, landed_at AS created_at, landed_at AS updated_at
+FROM clean WHERE seq = (SELECT min(seq) FROM clean)
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT id, user_id, amount, transaction_date FROM txn_store t
+WHERE NOT EXISTS (SELECT 1 FROM user_history u WHERE u.user_id = t.user_id)
+"""
+
+TRANSACTIONS_WITH_CURRENT_USER_SQL = """
+WITH cu AS (SELECT * FROM user_history WHERE is_current
+            QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY version_number DESC, id DESC) = 1)
+SELECT t.id, t.user_id, t.amount, t.transaction_date, cu.name, cu.email, cu.version_number
+FROM txn_store t LEFT JOIN cu ON cu.user_id = t.user_id
+"""

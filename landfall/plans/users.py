@@ -12,7 +12,7 @@ from landfall.operators.cleaning import first_line_per_email, latest_line_per_em
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
 from landfall.operators import scd2
 from landfall.operators.scd2 import DIM_COLUMNS, DIM_SCHEMA
-from landfall.plans.common import DEFAULT_AS_OF, conformed_users, ts, users_files
+from landfall.plans.common import DEFAULT_AS_OF, HASH_KEY_SQL, INPUTS_SQL, conformed_users, ts, users_files
 from landfall.plans.cleaning import user_rejects
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
@@ -322,3 +322,173 @@ def version_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def users_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored version row as one JSON object, NULLs kept."""
     return rows_to_json(history(spark, folder), "id")
+
+
+MATCH_EXISTING_USERS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT email, name, dob AS date_of_birth, change_type, s_id AS stored_id, s_name AS stored_name,
+       s_dob AS stored_date_of_birth, s_version AS stored_version
+FROM matched
+"""
+
+DETECT_NEW_USERS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT email, {HASH_KEY_SQL.format('email')} AS user_id, name, dob AS date_of_birth
+FROM matched WHERE change_type = 'new'
+"""
+
+DETECT_CHANGED_USERS_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT email, s_id AS stored_id, s_version AS stored_version, s_name AS old_name, name AS new_name,
+       s_dob AS old_date_of_birth, dob AS new_date_of_birth
+FROM matched WHERE change_type = 'changed'
+"""
+
+_CHANGE_SET_SQL = f"""
+WITH {INPUTS_SQL},
+opened AS (
+  SELECT *, coalesce(s_user_id, {HASH_KEY_SQL.format('email')}) AS user_id,
+         CASE WHEN s_id IS NULL THEN 'first' ELSE 'next' END AS kind
+  FROM matched WHERE change_type <> 'unchanged'),
+cs AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM user_history) + row_number() OVER (ORDER BY user_id, email) AS id,
+         user_id, name, email, dob AS date_of_birth, TIMESTAMP '2025-09-01 00:00:00' AS effective_start_date,
+         CAST(NULL AS TIMESTAMP) AS effective_end_date, true AS is_current,
+         CAST(coalesce(s_version, 0) + 1 AS INTEGER) AS version_number, kind
+  FROM opened
+  UNION ALL
+  SELECT s_id, s_user_id, s_name, email, s_dob, s_start, TIMESTAMP '2025-09-01 00:00:00', false, s_version, 'close'
+  FROM matched WHERE change_type = 'changed')
+"""
+_DIM = "id, user_id, name, email, date_of_birth, effective_start_date, effective_end_date, is_current, version_number"
+
+SCD2_CHANGE_SET_SQL = _CHANGE_SET_SQL + f"SELECT {_DIM} FROM cs"
+SCD2_FIRST_VERSION_SQL = _CHANGE_SET_SQL + f"SELECT {_DIM} FROM cs WHERE kind = 'first'"
+SCD2_NEXT_VERSION_SQL = _CHANGE_SET_SQL + f"SELECT {_DIM} FROM cs WHERE kind = 'next'"
+SCD2_CLOSE_VERSION_SQL = _CHANGE_SET_SQL + f"SELECT {_DIM} FROM cs WHERE kind = 'close'"
+
+CHANGE_SUMMARY_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT CAST(count(*) AS BIGINT) AS n_incoming,
+       CAST(count(*) FILTER (WHERE change_type = 'new') AS BIGINT) AS n_new,
+       CAST(count(*) FILTER (WHERE change_type = 'changed') AS BIGINT) AS n_deactivated,
+       CAST(count(*) FILTER (WHERE change_type = 'changed') AS BIGINT) AS n_updated,
+       CAST(count(*) FILTER (WHERE change_type = 'unchanged') AS BIGINT) AS n_unchanged
+FROM matched
+"""
+
+ASSIGN_SURROGATE_IDS_SQL = f"""
+WITH {INPUTS_SQL},
+new AS (SELECT DISTINCT email, {HASH_KEY_SQL.format('email')} AS user_id FROM uvalid
+        WHERE email NOT IN (SELECT email FROM user_history))
+SELECT email, user_id,
+       (SELECT coalesce(max(id), 0) FROM user_history) + row_number() OVER (ORDER BY user_id, email) AS id
+FROM new
+"""
+
+
+def _replay_sql(start: str, files_filter: str) -> str:
+    """Reference history after applying routed users files in order, as
+    windows over each email's stored current row and file lines."""
+    return f"""
+WITH {INPUTS_SQL},
+base AS ({start}),
+bcur AS (SELECT * FROM base WHERE is_current
+         QUALIFY row_number() OVER (PARTITION BY email ORDER BY version_number DESC, id DESC) = 1),
+steps AS (SELECT seq AS step, landed_at AS as_of, email, arg_min(name, line_no) AS name, arg_min(dob, line_no) AS dob
+          FROM uvalid WHERE {files_filter} GROUP BY seq, landed_at, email),
+seqd AS (SELECT email, 0 AS step, effective_start_date AS as_of, name, date_of_birth AS dob, id AS s_id,
+                user_id AS s_user_id, version_number AS s_version FROM bcur
+         UNION ALL SELECT email, step, as_of, name, dob, NULL, NULL, NULL FROM steps),
+flagged AS (
+  SELECT *, step > 0 AND (lag(step) OVER w IS NULL OR name IS DISTINCT FROM lag(name) OVER w
+                          OR dob IS DISTINCT FROM lag(dob) OVER w) AS changed,
+         max(s_version) OVER (PARTITION BY email) AS base_v, max(s_user_id) OVER (PARTITION BY email) AS base_uid
+  FROM seqd WINDOW w AS (PARTITION BY email ORDER BY step)),
+counted AS (SELECT *, sum(CAST(changed AS INTEGER)) OVER (PARTITION BY email ORDER BY step) AS k FROM flagged),
+opened AS (
+  SELECT email, step, as_of, name, dob, coalesce(base_uid, {HASH_KEY_SQL.format('email')}) AS user_id,
+         CAST(coalesce(base_v, 0) + k AS INTEGER) AS v
+  FROM counted WHERE changed),
+numbered AS (
+  SELECT *, (SELECT coalesce(max(id), 0) FROM base) + row_number() OVER (ORDER BY step, user_id, email) AS id
+  FROM opened),
+versions AS (
+  SELECT id, user_id, name, email, dob, as_of, v, step FROM numbered
+  UNION ALL SELECT s_id, s_user_id, name, email, dob, as_of, s_version, 0 FROM counted WHERE step = 0),
+ended AS (SELECT *, lead(as_of) OVER (PARTITION BY email ORDER BY step) AS end_at FROM versions),
+after AS (
+  SELECT b.id, b.user_id, b.name, b.email, b.date_of_birth, b.effective_start_date,
+         CASE WHEN e.end_at IS NOT NULL THEN e.end_at ELSE b.effective_end_date END AS effective_end_date,
+         CASE WHEN e.end_at IS NOT NULL THEN false ELSE b.is_current END AS is_current, b.version_number
+  FROM base b LEFT JOIN ended e ON e.step = 0 AND e.id = b.id
+  UNION ALL
+  SELECT id, user_id, name, email, dob, as_of, end_at, end_at IS NULL, v FROM ended WHERE step > 0)
+SELECT * FROM after a
+WHERE NOT (is_current AND version_number < (SELECT max(version_number) FROM after b
+                                             WHERE b.user_id = a.user_id AND b.is_current))
+"""
+
+
+_HISTORY = f"SELECT {_DIM} FROM user_history"
+LOAD_USERS_FILE_SQL = _replay_sql(
+    _HISTORY,
+    "file_id = (SELECT file_id FROM rfiles WHERE route = 'users' ORDER BY landed_at, file_id LIMIT 1)",
+)
+REPLAY_USERS_FILES_SQL = _replay_sql(_HISTORY, "true")
+REBUILD_USERS_FROM_FILES_SQL = _replay_sql(_HISTORY + " WHERE false", "true")
+
+CURRENT_USERS_SQL = f"""
+SELECT {_DIM} FROM user_history WHERE is_current
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY version_number DESC, id DESC) = 1
+"""
+
+USERS_AS_OF_SQL = """
+SELECT user_id, id, name, email, date_of_birth, version_number FROM user_history
+WHERE effective_start_date <= TIMESTAMP '2023-09-01 00:00:00'
+  AND (effective_end_date IS NULL OR effective_end_date > TIMESTAMP '2023-09-01 00:00:00')
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY version_number DESC, id DESC) = 1
+"""
+
+FIND_SUPERSEDED_SQL = """
+SELECT id, user_id, version_number, latest_version FROM (
+  SELECT *, max(version_number) FILTER (WHERE is_current) OVER (PARTITION BY user_id) AS latest_version
+  FROM user_history)
+WHERE is_current AND version_number < latest_version
+"""
+
+PURGE_SUPERSEDED_SQL = f"""
+SELECT {_DIM} FROM (
+  SELECT *, max(version_number) FILTER (WHERE is_current) OVER (PARTITION BY user_id) AS latest_version
+  FROM user_history)
+WHERE NOT (is_current AND version_number < latest_version)
+"""
+
+CHECK_HISTORY_INTEGRITY_SQL = """
+WITH broken AS (
+  SELECT DISTINCT a.user_id FROM user_history a
+  WHERE a.effective_end_date IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM user_history b WHERE b.user_id = a.user_id AND b.version_number = a.version_number + 1
+      AND b.effective_start_date = a.effective_end_date)),
+s AS (
+  SELECT user_id, count(*) AS n_rows, count(*) FILTER (WHERE is_current) AS n_current,
+         count(DISTINCT version_number) AS nv, min(version_number) AS minv, max(version_number) AS maxv,
+         count(*) FILTER (WHERE (is_current AND effective_end_date IS NOT NULL)
+                             OR (NOT is_current AND effective_end_date IS NULL)) AS mismatch,
+         count(*) FILTER (WHERE effective_end_date <= effective_start_date) AS empty
+  FROM user_history GROUP BY user_id),
+p AS (
+  SELECT s.user_id, s.n_rows, s.n_current, list_filter([
+      CASE WHEN n_current = 0 THEN 'no_current' END, CASE WHEN n_current >= 2 THEN 'many_current' END,
+      CASE WHEN n_rows > nv THEN 'repeated_version' END, CASE WHEN minv <> 1 OR nv <> maxv THEN 'version_gap' END,
+      CASE WHEN mismatch > 0 THEN 'flag_mismatch' END, CASE WHEN b.user_id IS NOT NULL THEN 'broken_chain' END,
+      CASE WHEN empty > 0 THEN 'empty_span' END], lambda x: x IS NOT NULL) AS problems
+  FROM s LEFT JOIN broken b USING (user_id))
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+VERSION_DISTRIBUTION_SQL = """
+SELECT 'is_current' AS grouping, CAST(is_current AS VARCHAR) AS value, count(*) AS n FROM user_history GROUP BY 2
+UNION ALL
+SELECT 'version_number', CAST(version_number AS VARCHAR), count(*) FROM user_history GROUP BY 2
+"""
