@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.routing import classify_files
-from landfall.plans.common import LANDING_FOLDER
+from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER
 from landfall.plans.loading import Warehouse, load_files
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
@@ -50,14 +50,14 @@ def _stream_load(spark: SparkSession, folder: str, root: str, tables: tuple[str,
     txn_rows = read_table(spark, folder, "txn_rows")
     state = {"n": 0}
 
-    def after_commit(_file, _batch):
+    def before_commit(_file, _batch):
         state["n"] += 1
         if fail_after is not None and state["n"] >= fail_after:
-            raise InterruptedLoad(f"stopped after {state['n']} committed files")
+            raise InterruptedLoad(f"stopped after writing file {state['n']}, before recording it")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         files = classify_files(batch, LANDING_FOLDER)
-        load_files(wh, files, user_rows, txn_rows, tables=tables, stage_unknown=stage, after_commit=after_commit)
+        load_files(wh, files, user_rows, txn_rows, tables=tables, stage_unknown=stage, before_commit=before_commit)
 
     run_stream(listing_table_stream(spark, folder), handle, checkpoint_folder(root, "load"))
     return wh
@@ -87,3 +87,38 @@ def watch_and_load(spark: SparkSession, folder: str) -> DataFrame:
     with its outcome and the batch that committed it."""
     wh = _stream_load(spark, folder, new_run_folder(spark, "watch"), ("users", "transactions"), True)
     return wh.progress.batches().select("file_id", "file_name", "table_name", "outcome", "n_lines", "batch_id")
+
+
+def restart_after_failure(spark: SparkSession, folder: str, fail_after: int = 3) -> DataFrame:
+    """Stop the streamed folder load after the ``fail_after``-th file is
+    written but before it is recorded, restart it from the saved progress,
+    and compare every table with an uninterrupted run. One row per table:
+    row counts of both runs and whether they hold the same rows."""
+    interrupted = new_run_folder(spark, "restart")
+    try:
+        _stream_load(spark, folder, interrupted, ("users", "transactions"), True, fail_after=fail_after)
+    except Exception as e:  # the stream surfaces the stop as a query failure
+        if "stopped after writing file" not in str(e):
+            raise
+    resumed = _stream_load(spark, folder, interrupted, ("users", "transactions"), True)
+    clean = _stream_load(spark, folder, new_run_folder(spark, "uninterrupted"), ("users", "transactions"), True)
+    pairs = {
+        "users": (resumed.users.resolved(), clean.users.resolved()),
+        "transactions": (resumed.facts.resolved(), clean.facts.resolved()),
+        "progress": (
+            resumed.progress.batches().drop("batch_id"),
+            clean.progress.batches().drop("batch_id"),
+        ),
+    }
+    rows = [
+        (name, a.count(), b.count(), a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
+        for name, (a, b) in pairs.items()
+    ]
+    return spark.createDataFrame(rows, "table_name string, rows_resumed long, rows_uninterrupted long, identical boolean")
+
+
+STREAM_NEW_FILES_SQL = f"""
+WITH {INPUTS_SQL}
+SELECT file_id, file_name, landed_at, CAST(row_number() OVER (ORDER BY landed_at, file_id) AS INTEGER) AS seq
+FROM files WHERE handled
+"""
