@@ -108,7 +108,7 @@ def first_line_per_email(valid: DataFrame) -> DataFrame:
     """One line per file and email: the one with the smallest line number,
     and ``n_lines`` valid lines of that email in that file. Emails compare
     exactly."""
-    carry = [c for c in ("seq", "landed_at") if c in valid.columns]
+    carry = [c for c in ("seq", "landed_at", "step", "as_of") if c in valid.columns]
     first = F.min(F.struct("line_no", "name", "date_of_birth")).alias("_first")
     return (
         valid.groupBy("file_id", *carry, "email")

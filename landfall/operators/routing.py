@@ -61,14 +61,15 @@ def routed_files(
     landing_folder: str,
     route: str | Sequence[str] | None = None,
     routes: Sequence[str] = DEFAULT_ROUTES,
+    with_seq: bool = True,
 ) -> DataFrame:
-    """Files routed to ``route`` (one name, several, or any), each with its
-    ``seq`` among the selected files in landing order."""
+    """Files routed to ``route`` (one name, several, or any), with their
+    ``seq`` among the selected files in landing order when ``with_seq``."""
     files = classify_files(listing, landing_folder, routes).filter(F.col("route").isNotNull())
     if route is not None:
         wanted = [route] if isinstance(route, str) else list(route)
         files = files.filter(F.col("route").isin(*wanted))
-    return sequence_files(files)
+    return sequence_files(files) if with_seq else files
 
 
 def bind_lines(

@@ -29,32 +29,40 @@ def listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
-def users_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Routed users files with their ``seq`` in landing order."""
-    return routed_files(listing(spark, folder), LANDING_FOLDER, "users")
+def users_files(spark: SparkSession, folder: str, with_seq: bool = True) -> DataFrame:
+    """Routed users files, with their ``seq`` in landing order."""
+    return routed_files(listing(spark, folder), LANDING_FOLDER, "users", with_seq=with_seq)
 
 
-def transactions_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Routed transactions files with their ``seq`` in landing order."""
-    return routed_files(listing(spark, folder), LANDING_FOLDER, "transactions")
+def transactions_files(spark: SparkSession, folder: str, with_seq: bool = True) -> DataFrame:
+    """Routed transactions files, with their ``seq`` in landing order."""
+    return routed_files(listing(spark, folder), LANDING_FOLDER, "transactions", with_seq=with_seq)
 
 
-def user_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines of routed users files, bound by header name, with lineage."""
-    return bind_lines(read_table(spark, folder, "user_rows"), users_files(spark, folder), USER_RAW_COLUMNS)
+def _lineage(with_seq: bool) -> tuple[str, ...]:
+    return ("seq", "file_name", "landed_at") if with_seq else ("file_name", "landed_at")
 
 
-def txn_lines(spark: SparkSession, folder: str) -> DataFrame:
+def user_lines(spark: SparkSession, folder: str, with_seq: bool = False) -> DataFrame:
+    """Raw lines of routed users files, bound by header name, with lineage
+    (and the file's ``seq`` only when asked: numbering files costs a
+    shuffle)."""
+    files = users_files(spark, folder, with_seq)
+    return bind_lines(read_table(spark, folder, "user_rows"), files, USER_RAW_COLUMNS, _lineage(with_seq))
+
+
+def txn_lines(spark: SparkSession, folder: str, with_seq: bool = False) -> DataFrame:
     """Raw lines of routed transactions files, bound by header name."""
-    return bind_lines(read_table(spark, folder, "txn_rows"), transactions_files(spark, folder), TXN_RAW_COLUMNS)
+    files = transactions_files(spark, folder, with_seq)
+    return bind_lines(read_table(spark, folder, "txn_rows"), files, TXN_RAW_COLUMNS, _lineage(with_seq))
 
 
-def conformed_users(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_users(user_lines(spark, folder))
+def conformed_users(spark: SparkSession, folder: str, with_seq: bool = False) -> DataFrame:
+    return conform_users(user_lines(spark, folder, with_seq))
 
 
-def conformed_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_transactions(txn_lines(spark, folder))
+def conformed_transactions(spark: SparkSession, folder: str, with_seq: bool = False) -> DataFrame:
+    return conform_transactions(txn_lines(spark, folder, with_seq))
 
 
 # Reference SQL (DuckDB dialect) over the landing tables registered as views

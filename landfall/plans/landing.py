@@ -70,7 +70,7 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         users.write(_with_purge(hist, changes, last_users))
     stored = stored_fact(spark, folder)
     facts = BatchTable(spark, f"{root}/transactions", ["id"], FACT_SCHEMA, base=stored)
-    conformed = conformed_transactions(spark, folder)
+    conformed = conformed_transactions(spark, folder, with_seq=True)
     steps = loadable_transactions(conformed).select(
         "id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"), "user_id", "amount", "transaction_date"
     )

@@ -49,7 +49,7 @@ def upsert_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 def replay_transactions_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every routed transactions file in landing order to the stored
     fact, each as its own upsert at its landing time and its own batch."""
-    lines = loadable_transactions(conformed_transactions(spark, folder))
+    lines = loadable_transactions(conformed_transactions(spark, folder, with_seq=True))
     steps = lines.select("id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"), "user_id", "amount", "transaction_date")
     return _upsert(spark, folder, steps, "transactions-replay")
 
@@ -59,7 +59,7 @@ def load_transactions_if_empty(spark: SparkSession, folder: str) -> DataFrame:
     transactions file with a clean row loads all its clean rows (exact
     repeats collapsed) stamped with its landing time; every other file is
     skipped and reported with its reason."""
-    clean = collapse_repeats(complete_transactions(conformed_transactions(spark, folder)))
+    clean = collapse_repeats(complete_transactions(conformed_transactions(spark, folder, with_seq=True)))
     first_seq = clean.select(F.min("seq")).scalar()
     loaded = clean.filter(F.col("seq") == first_seq)
     rows = stamp_audit(loaded, F.col("landed_at")).select(*FACT_COLUMNS)

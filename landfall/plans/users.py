@@ -166,11 +166,11 @@ def _load_steps(spark: SparkSession, hist: DataFrame | None, steps: DataFrame, l
 
 
 def _file_steps(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """One valid line per (file, email) of ``files``: the first by line."""
-    valid = valid_users(conformed_users(spark, folder)).join(files.select("file_id"), "file_id", "left_semi")
-    return first_line_per_email(valid).select(
-        F.col("seq").alias("step"), F.col("landed_at").alias("as_of"), "email", "name", "date_of_birth"
-    )
+    """One valid line per (file, email) of ``files``, the first by line
+    number, as a step numbered by the file's ``seq``."""
+    valid = valid_users(conformed_users(spark, folder)).drop("landed_at")
+    order = files.select("file_id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"))
+    return first_line_per_email(valid.join(order, "file_id")).select("step", "as_of", "email", "name", "date_of_birth")
 
 
 def load_users_file(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
