@@ -64,13 +64,15 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "landing-load")
     hist = history(spark, folder)
     users = BatchTable(spark, f"{root}/users", ["id"], DIM_SCHEMA, base=hist)
-    last_users = users_files(spark, folder).agg(F.max("seq")).first()[0]
-    if last_users is not None:
-        changes = scd2.apply_user_steps(hist, _file_steps(spark, folder, users_files(spark, folder)), scd2.next_ids_start(hist))
+    last_users = users_files(spark, folder, with_seq=False).count()
+    if last_users:
+        steps = _file_steps(spark, folder, users_files(spark, folder))
+        changes = scd2.apply_user_steps(hist, steps, scd2.next_ids_start(hist)).persist()
         users.write(_with_purge(hist, changes, last_users))
+        changes.unpersist()
     stored = stored_fact(spark, folder)
     facts = BatchTable(spark, f"{root}/transactions", ["id"], FACT_SCHEMA, base=stored)
-    conformed = conformed_transactions(spark, folder, with_seq=True)
+    conformed = conformed_transactions(spark, folder, with_seq=True).persist()
     steps = loadable_transactions(conformed).select(
         "id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"), "user_id", "amount", "transaction_date"
     )
@@ -79,6 +81,7 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     transaction_rejects(conformed).select("file_id", "line_no", "id", "reasons").write.mode("overwrite").parquet(
         f"{root}/_rejects/transactions"
     )
+    conformed.unpersist()
     staged_lines(spark, folder).withColumn("table", F.col("staged_table")).write.mode("overwrite").partitionBy(
         "table"
     ).parquet(f"{root}/_staging")

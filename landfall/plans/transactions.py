@@ -20,8 +20,8 @@ def stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_store").select(*FACT_COLUMNS)
 
 
-def _write_rejects(spark: SparkSession, folder: str) -> None:
-    rejects = transaction_rejects(conformed_transactions(spark, folder)).select("file_id", "line_no", "id", "reasons")
+def _write_rejects(spark: SparkSession, conformed: DataFrame) -> None:
+    rejects = transaction_rejects(conformed).select("file_id", "line_no", "id", "reasons")
     rejects.write.mode("overwrite").parquet(new_run_folder(spark, "rejects-transactions"))
 
 
@@ -37,13 +37,16 @@ def upsert_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     ``as_of``: per id, the line of the latest file wins; new ids are
     inserted, changed ones updated, nothing deleted. Rejected lines are
     written with reasons. A retry rewrites the same batch."""
-    _write_rejects(spark, folder)
-    lines = loadable_transactions(conformed_transactions(spark, folder))
+    conformed = conformed_transactions(spark, folder).persist()
+    _write_rejects(spark, conformed)
+    lines = loadable_transactions(conformed)
     latest = F.max_by(F.struct("user_id", "amount", "transaction_date"), F.struct("landed_at", "file_id"))
     steps = lines.groupBy("id").agg(latest.alias("_l")).select(
         "id", F.lit(1).alias("step"), ts(as_of).alias("as_of"), "_l.*"
     )
-    return _upsert(spark, folder, steps, "transactions-upsert")
+    result = _upsert(spark, folder, steps, "transactions-upsert")
+    conformed.unpersist()
+    return result
 
 
 def replay_transactions_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,12 +156,17 @@ def _with_purge(before: DataFrame, changes: DataFrame, purge_batch: int | Column
 
 
 def _load_steps(spark: SparkSession, hist: DataFrame | None, steps: DataFrame, last_step: int | None, purpose: str):
+    """Write the change sets of ``steps`` to a new users table over ``hist``,
+    each step as its own batch, with the purge of superseded rows in batch
+    ``last_step``. The change set is persisted because both the written rows
+    and the purge derive from it."""
     store = BatchTable(spark, new_run_folder(spark, purpose), ["id"], DIM_SCHEMA, base=hist)
-    if last_step is None:
+    if not last_step:
         return store
     base = hist if hist is not None else spark.createDataFrame([], DIM_SCHEMA)
-    changes = scd2.apply_user_steps(base, steps, scd2.next_ids_start(base))
+    changes = scd2.apply_user_steps(base, steps, scd2.next_ids_start(base)).persist()
     store.write(_with_purge(base, changes, last_step))
+    changes.unpersist()
     return store
 
 
@@ -178,7 +183,7 @@ def load_users_file(spark: SparkSession, folder: str, file_id: int | None = None
     dimension at its landing time: reject incomplete lines, write the change
     set and the purge of superseded rows as one batch, log the counts, and
     return the whole dimension afterwards."""
-    files = users_files(spark, folder)
+    files = users_files(spark, folder, with_seq=False)
     picked = files.filter(F.col("file_id") == file_id) if file_id is not None else files
     first = picked.orderBy("landed_at", "file_id").select("file_id").first()
     hist = history(spark, folder)
@@ -196,7 +201,7 @@ def replay_users_files(spark: SparkSession, folder: str) -> DataFrame:
     dimension, each file's change set written as its own batch, superseded
     rows purged, and return the resulting history."""
     files = users_files(spark, folder)
-    last = files.agg(F.max("seq")).first()[0]
+    last = users_files(spark, folder, with_seq=False).count()
     store = _load_steps(spark, history(spark, folder), _file_steps(spark, folder, files), last, "users")
     return store.resolved()
 
@@ -205,7 +210,7 @@ def rebuild_users_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Build the dimension from nothing by applying every routed users file
     in landing order; the first file with a valid line seeds it."""
     files = users_files(spark, folder)
-    last = files.agg(F.max("seq")).first()[0]
+    last = users_files(spark, folder, with_seq=False).count()
     store = _load_steps(spark, None, _file_steps(spark, folder, files), last, "users-rebuild")
     return store.resolved()
 
