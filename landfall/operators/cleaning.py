@@ -76,13 +76,25 @@ def conflicting_ids(rows: DataFrame, per: tuple[str, ...] = ("file_id",)) -> Dat
     )
 
 
+def _one_value_set(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per ``keys``: ``_lo`` and ``_hi``, the smallest and largest value set.
+    They are equal exactly when the key carries one value set. Min and max
+    combine map-side, so repeats cost nothing to shuffle."""
+    values = F.struct(*TXN_VALUES)
+    return rows.groupBy(*keys).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+
+
 def transaction_rejects(conformed: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with ``reasons`` in the order id,
     user_id, amount, transaction_date, duplicate_id. ``duplicate_id`` marks
     every line of an id that, counting only lines with no other reason,
     carries two or more value sets within its file."""
-    clean = conformed.filter(F.size("missing") == 0)
-    dup = conflicting_ids(clean).select("file_id", "id", F.lit(True).alias("_dup"))
+    clean = conformed.filter((F.size("missing") == 0) & F.col("id").isNotNull())
+    dup = (
+        _one_value_set(clean, ("file_id", "id"))
+        .filter(F.col("_lo") != F.col("_hi"))
+        .select("file_id", "id", F.lit(True).alias("_dup"))
+    )
     flagged = conformed.join(dup, ["file_id", "id"], "left")
     reasons = F.when(
         F.col("_dup"), F.array_append(F.col("missing"), F.lit("duplicate_id"))
@@ -97,11 +109,14 @@ def transaction_rejects(conformed: DataFrame) -> DataFrame:
 def loadable_transactions(conformed: DataFrame) -> DataFrame:
     """At most one line per file and id, ready to apply: lines with every
     value (id included), exact repeats collapsed, and ids that still carry
-    two value sets in a file dropped."""
+    two value sets in a file dropped. One aggregation."""
     full = complete_transactions(conformed).filter(F.col("id").isNotNull())
-    collapsed = collapse_repeats(full)
-    bad = conflicting_ids(collapsed).select("file_id", "id")
-    return collapsed.join(bad, ["file_id", "id"], "left_anti")
+    carry = [c for c in ("seq", "landed_at") if c in conformed.columns]
+    return (
+        _one_value_set(full, ("file_id", *carry, "id"))
+        .filter(F.col("_lo") == F.col("_hi"))
+        .select("file_id", *carry, "id", "_lo.*")
+    )
 
 
 def first_line_per_email(valid: DataFrame) -> DataFrame:

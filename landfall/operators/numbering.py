@@ -38,15 +38,16 @@ def number_rows(
     """
     bcols = [f"_bucket{i}" for i in range(len(bucket))]
     tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)])
-    sizes = tagged.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *bcols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
     within = Window.partitionBy(*bcols).orderBy(*order)
+    ranked = tagged.withColumn("_rank", F.row_number().over(within))
+    # Sizes come from the ranked rows themselves, so the input is shuffled
+    # once; both uses read the same exchange.
+    sizes = ranked.groupBy(*bcols).agg(F.max("_rank").alias("_size"))
+    before = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*bcols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        tagged.join(offsets, bcols)
-        .withColumn(name, start_col + F.col("_offset") + F.row_number().over(within) - 1)
-        .drop(*bcols, "_offset")
+        ranked.join(offsets, bcols)
+        .withColumn(name, start_col + F.col("_offset") + F.col("_rank") - 1)
+        .drop(*bcols, "_offset", "_rank")
     )

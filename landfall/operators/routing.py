@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import header_columns, table_name_of
-from landfall.operators.numbering import number_rows
 
 DEFAULT_ROUTES = ("users", "transactions")
 CSV_SUFFIX = ".csv"
@@ -47,13 +46,14 @@ def classify_files(
 
 
 def sequence_files(files: DataFrame, name: str = "seq") -> DataFrame:
-    """Number files 1, 2, ... in landing order, (landed_at, file_id)."""
-    return number_rows(
-        files,
-        order=["landed_at", "file_id"],
-        bucket=[F.to_date("landed_at")],
-        name=name,
-    ).withColumn(name, F.col(name).cast("int"))
+    """Number files 1, 2, ... in landing order, (landed_at, file_id).
+
+    The listing holds one row per file, metadata that stays small next to
+    the lines (a million files is a few megabytes), so one task sorts it.
+    Data rows are numbered with :func:`number_rows` instead.
+    """
+    order = Window.orderBy("landed_at", "file_id")
+    return files.withColumn(name, F.row_number().over(order).cast("int"))
 
 
 def routed_files(

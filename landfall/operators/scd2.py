@@ -176,17 +176,19 @@ def apply_user_steps(history: DataFrame, steps: DataFrame, first_id: Column | in
         F.lead("step").over(nxt).alias("_next_step"),
         F.lead("as_of").over(nxt).alias("_next_as_of"),
     )
-    open_rows = versions.filter(F.col("kind") != "stored").select(
-        *_dim_row(F.col("as_of"), F.lit(None).cast("timestamp_ntz"), F.lit(True)),
-        F.col("step").alias("batch_id"),
-        "kind",
+    # Each version yields its open row (unless it is the stored one) and, when
+    # a later change follows, its closed copy: one pass, no branching.
+    open_row = F.when(
+        F.col("kind") != "stored",
+        F.struct(*_dim_row(F.col("as_of"), F.lit(None).cast("timestamp_ntz"), F.lit(True)),
+                 F.col("step").alias("batch_id"), F.col("kind").alias("kind")),
     )
-    close_rows = versions.filter(F.col("_next_step").isNotNull()).select(
-        *_dim_row(F.col("as_of"), F.col("_next_as_of"), F.lit(False)),
-        F.col("_next_step").alias("batch_id"),
-        F.lit("close").alias("kind"),
+    close_row = F.when(
+        F.col("_next_step").isNotNull(),
+        F.struct(*_dim_row(F.col("as_of"), F.col("_next_as_of"), F.lit(False)),
+                 F.col("_next_step").alias("batch_id"), F.lit("close").alias("kind")),
     )
-    return open_rows.unionByName(close_rows)
+    return versions.select(F.inline(F.array_compact(F.array(open_row, close_row))))
 
 
 def _dim_row(start: Column, end: Column, current: Column) -> list[Column]:
@@ -243,3 +245,32 @@ def users_as_of(history: DataFrame, t: Column) -> DataFrame:
         F.struct("version_number", "id"),
     )
     return history.filter(valid).groupBy("user_id").agg(row.alias("r")).select("user_id", "r.*")
+
+
+def purge_after(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Tombstone rows (the dimension's columns) for the current rows of
+    ``before`` that are superseded once ``changes`` (from
+    :func:`apply_user_steps`) are applied.
+
+    Only current rows can be superseded, and opened versions always outrank
+    a user's stored ones, so this looks only at stored current rows that the
+    changes do not close, next to the versions the changes open: one shuffle
+    of current rows by user_id, never a pass over the whole history.
+    """
+    closed = changes.filter(F.col("kind") == "close").select("id").distinct()
+    live = before.filter(F.col("is_current")).join(closed, "id", "left_anti").select(
+        *DIM_COLUMNS, F.lit(True).alias("_stored")
+    )
+    opened = changes.filter(F.col("kind") != "close").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in DIM_SCHEMA.fields if f.name not in ("user_id", "version_number")],
+        "user_id",
+        "version_number",
+        F.lit(False).alias("_stored"),
+    )
+    latest = F.max("version_number").over(Window.partitionBy("user_id"))
+    return (
+        live.unionByName(opened)
+        .withColumn("_latest", latest)
+        .filter(F.col("_stored") & (F.col("version_number") < F.col("_latest")))
+        .select(*DIM_COLUMNS)
+    )

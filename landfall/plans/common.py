@@ -13,7 +13,7 @@ from landfall.operators.cleaning import (
     conform_users,
 )
 from landfall.operators.routing import bind_lines, routed_files
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_lines, read_table
 
 # Folder that files must land in directly to be loaded.
 LANDING_FOLDER = "/landing/imports"
@@ -48,13 +48,13 @@ def user_lines(spark: SparkSession, folder: str, with_seq: bool = False) -> Data
     (and the file's ``seq`` only when asked: numbering files costs a
     shuffle)."""
     files = users_files(spark, folder, with_seq)
-    return bind_lines(read_table(spark, folder, "user_rows"), files, USER_RAW_COLUMNS, _lineage(with_seq))
+    return bind_lines(read_lines(spark, folder, "user_rows"), files, USER_RAW_COLUMNS, _lineage(with_seq))
 
 
 def txn_lines(spark: SparkSession, folder: str, with_seq: bool = False) -> DataFrame:
     """Raw lines of routed transactions files, bound by header name."""
     files = transactions_files(spark, folder, with_seq)
-    return bind_lines(read_table(spark, folder, "txn_rows"), files, TXN_RAW_COLUMNS, _lineage(with_seq))
+    return bind_lines(read_lines(spark, folder, "txn_rows"), files, TXN_RAW_COLUMNS, _lineage(with_seq))
 
 
 def conformed_users(spark: SparkSession, folder: str, with_seq: bool = False) -> DataFrame:

@@ -142,15 +142,8 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
 def _with_purge(before: DataFrame, changes: DataFrame, purge_batch: int | Column) -> DataFrame:
     """``changes`` plus tombstones, in ``purge_batch``, for the current rows
     that the changed table leaves superseded."""
-    rows = before.select(*DIM_COLUMNS, F.lit(0).alias("batch_id")).unionByName(
-        changes.select(*DIM_COLUMNS, "batch_id")
-    )
-    latest = F.max_by(F.struct(*DIM_COLUMNS[1:]), F.col("batch_id")).alias("_r")
-    after = rows.groupBy("id").agg(latest).select("id", "_r.*")
-    dead = (
-        scd2.superseded_flags(after)
-        .filter(F.col("superseded"))
-        .select(*DIM_COLUMNS, F.lit(True).alias("_deleted"), F.lit(purge_batch).alias("batch_id"))
+    dead = scd2.purge_after(before, changes).select(
+        *DIM_COLUMNS, F.lit(True).alias("_deleted"), F.lit(purge_batch).alias("batch_id")
     )
     return changes.select(*DIM_COLUMNS, F.lit(False).alias("_deleted"), "batch_id").unionByName(dead)
 

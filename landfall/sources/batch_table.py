@@ -63,31 +63,30 @@ class BatchTable:
             return None
 
     def resolved(self, before: int | None = None) -> DataFrame:
-        """The table as of all batches below ``before`` (all when None)."""
-        parts = []
-        if self.base is not None:
-            parts.append(
-                self.base.select(*self.columns, F.lit(False).alias("_deleted"), F.lit(0).alias("batch_id"))
-            )
+        """The table as of all batches below ``before`` (all when None).
+
+        Only keys that some batch touched are grouped (latest batch wins,
+        tombstones drop out); base rows no batch touched pass through a
+        left-anti join against those keys, so the base is not shuffled when
+        the batches are small.
+        """
         written = self.batches()
-        if written is not None:
-            if before is not None:
-                written = written.filter(F.col("batch_id") < before)
-            parts.append(written)
-        if not parts:
+        if written is not None and before is not None:
+            written = written.filter(F.col("batch_id") < before)
+        if written is None:
+            if self.base is not None:
+                return self.base.select(*self.columns)
             return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
         values = [c for c in self.columns if c not in self.key]
-        latest = F.max_by(F.struct(*values, "_deleted"), F.col("batch_id")).alias("_r")
-        return (
-            rows.groupBy(*self.key)
-            .agg(latest)
-            .filter(~F.col("_r._deleted"))
-            .select(*self.key, *[F.col(f"_r.{c}").alias(c) for c in values])
-            .select(*self.columns)
-        )
+        pick = F.max_by(F.struct(*values, "_deleted"), F.col("batch_id")).alias("_r")
+        latest = written.groupBy(*self.key).agg(pick)
+        live = latest.filter(~F.col("_r._deleted")).select(
+            *self.key, *[F.col(f"_r.{c}").alias(c) for c in values]
+        ).select(*self.columns)
+        if self.base is None:
+            return live
+        untouched = self.base.select(*self.columns).join(latest.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(live)
 
     def last_batch(self) -> int:
         """Highest written batch id, 0 before the first write."""
