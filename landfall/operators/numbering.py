@@ -27,6 +27,7 @@ def number_rows(
     bucket: Sequence[Column],
     start: int | Column = 1,
     name: str = "seq",
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` = start, start + 1, ... in ``order``.
 
@@ -35,19 +36,21 @@ def number_rows(
     be a total order (end it with a unique key) for the numbers to be
     deterministic. The bucket-size table has one row per bucket, so keep the
     bucket count bounded (a hash prefix, a day, a file sequence number).
+    With ``per`` columns, numbering restarts at ``start`` for each of their
+    values (for example line numbers per file, bucketed by file split).
     """
     bcols = [f"_bucket{i}" for i in range(len(bucket))]
     tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)])
-    within = Window.partitionBy(*bcols).orderBy(*order)
+    within = Window.partitionBy(*per, *bcols).orderBy(*order)
     ranked = tagged.withColumn("_rank", F.row_number().over(within))
     # Sizes come from the ranked rows themselves, so the input is shuffled
     # once; both uses read the same exchange.
-    sizes = ranked.groupBy(*bcols).agg(F.max("_rank").alias("_size"))
-    before = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bcols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    sizes = ranked.groupBy(*per, *bcols).agg(F.max("_rank").alias("_size"))
+    before = Window.partitionBy(*per).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*per, *bcols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        ranked.join(offsets, bcols)
+        ranked.join(offsets, [*per, *bcols])
         .withColumn(name, start_col + F.col("_offset") + F.col("_rank") - 1)
         .drop(*bcols, "_offset", "_rank")
     )
