@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.sources.csv_files import file_id_of
+
 LISTING_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -35,6 +37,17 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
+# Columns of Spark's binaryFile source; only path and metadata are selected.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
 def listing_table_stream(spark: SparkSession, folder: str, name: str = "landed_files") -> DataFrame:
     """The ``<folder>/<name>.parquet`` listing read as a stream; new listing
     files matching the name are picked up as they appear."""
@@ -52,16 +65,19 @@ def landing_folder_stream(
     suffix: str = ".csv",
     archive_dir: str | None = None,
     delete_handled: bool = False,
+    logical_root: str = "/landing/imports",
 ) -> DataFrame:
     """Files arriving directly in ``landing_dir`` whose name ends with
     ``suffix``, one file per micro-batch in modification-time order.
 
     With ``archive_dir`` each file is moved there after its batch commits;
     with ``delete_handled`` it is deleted instead. Other files and subfolders
-    are left in place.
+    are left in place. Files are recorded under the folder name
+    ``logical_root``.
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", f"*{suffix}")
         .option("recursiveFileLookup", "false")
         .option("maxFilesPerTrigger", 1)
@@ -73,9 +89,9 @@ def landing_folder_stream(
     files = reader.load(landing_dir).select("path", "modificationTime", "length")
     name = F.element_at(F.split("path", "/"), -1)
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        file_id_of(F.col("path"), F.col("modificationTime"), F.col("length")).alias("file_id"),
         name.alias("file_name"),
-        F.regexp_replace(F.regexp_replace("path", "^file:", ""), "/[^/]*$", "").alias("folder"),
+        F.lit(logical_root).alias("folder"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("header"),
