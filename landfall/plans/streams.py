@@ -6,15 +6,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from landfall.operators.routing import classify_files
+from landfall.operators.routing import classify_files, sequence_files
 from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER
 from landfall.plans.loading import Warehouse, load_files
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
-from landfall.streaming.landing import LISTING_SCHEMA, checkpoint_folder, listing_table_stream, run_stream
+from landfall.sources.csv_files import rows_tables, scan_csv_folder
+from landfall.streaming.landing import (
+    LISTING_SCHEMA,
+    checkpoint_folder,
+    landing_folder_stream,
+    listing_table_stream,
+    run_stream,
+)
 
 ARRIVAL_COLUMNS = ("file_id", "file_name", "landed_at")
 
@@ -25,8 +33,6 @@ def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:
     restarts: they come from the emitted table, and a micro-batch replayed
     after a failure rewrites its own batch."""
     root = new_run_folder(spark, "arrivals")
-    from pyspark.sql import types as T
-
     schema = T.StructType([f for f in LISTING_SCHEMA.fields if f.name in ARRIVAL_COLUMNS] + [T.StructField("seq", T.IntegerType())])
     emitted = BatchTable(spark, f"{root}/emitted", ["file_id"], schema)
 
@@ -34,8 +40,6 @@ def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:
         files = classify_files(batch, LANDING_FOLDER).filter(F.col("handled"))
         earlier = emitted.batches()
         start = 0 if earlier is None else earlier.filter(F.col("batch_id") <= epoch_id).count()
-        from landfall.operators.routing import sequence_files
-
         rows = sequence_files(files).select(*ARRIVAL_COLUMNS, (F.col("seq") + F.lit(start)).cast("int").alias("seq"))
         emitted.write(rows, epoch_id + 1)
 
@@ -137,9 +141,6 @@ def watch_landing_folder(
     modification-time order, and archive each file once its batch has
     committed. Progress lives under ``warehouse_root``, so running this
     again resumes where the last run stopped."""
-    from landfall.sources.csv_files import rows_tables, scan_csv_folder
-    from landfall.streaming.landing import landing_folder_stream
-
     wh = Warehouse(spark, warehouse_root, users_base=users_base, facts_base=facts_base)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:

@@ -3,7 +3,9 @@ file-by-file upserts, orphan checks, enrichment and JSON export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import rows_to_json
@@ -16,6 +18,9 @@ from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
 
 
+log = logging.getLogger("landfall.transactions")
+
+
 def stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_store").select(*FACT_COLUMNS)
 
@@ -28,7 +33,14 @@ def _write_rejects(spark: SparkSession, conformed: DataFrame) -> None:
 def _upsert(spark: SparkSession, folder: str, steps: DataFrame, purpose: str) -> DataFrame:
     stored = stored_fact(spark, folder)
     store = BatchTable(spark, new_run_folder(spark, purpose), ["id"], FACT_SCHEMA, base=stored)
-    store.write(apply_fact_steps(stored, steps))
+    metrics = Observation(f"{purpose}-load")
+    changes = apply_fact_steps(stored, steps).observe(
+        metrics,
+        F.count_if(F.col("created_at") == F.col("updated_at")).alias("n_inserted_or_first"),
+        F.count(F.lit(1)).alias("n_written"),
+    )
+    store.write(changes)
+    log.info("transactions load %s: %s", store.path, metrics.get)
     return store.resolved()
 
 

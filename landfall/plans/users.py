@@ -4,7 +4,9 @@ reading, checking and exporting the stored history."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import email_hash_key, rows_to_json
@@ -17,6 +19,8 @@ from landfall.plans.cleaning import user_rejects
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
 
+log = logging.getLogger("landfall.users")
+
 # Moment at which users_as_of reconstructs the dimension by default.
 DEFAULT_VALID_AT = "2023-09-01 00:00:00"
 
@@ -158,7 +162,16 @@ def _load_steps(spark: SparkSession, hist: DataFrame | None, steps: DataFrame, l
         return store
     base = hist if hist is not None else spark.createDataFrame([], DIM_SCHEMA)
     changes = scd2.apply_user_steps(base, steps, scd2.next_ids_start(base)).persist()
-    store.write(_with_purge(base, changes, last_step))
+    metrics = Observation(f"{purpose}-load")
+    rows = _with_purge(base, changes, last_step).observe(
+        metrics,
+        F.count_if(~F.col("_deleted") & F.col("version_number").eqNullSafe(1) & F.col("is_current")).alias("n_new"),
+        F.count_if(~F.col("_deleted") & (F.col("version_number") > 1) & F.col("is_current")).alias("n_updated"),
+        F.count_if(~F.col("_deleted") & ~F.col("is_current")).alias("n_deactivated"),
+        F.count_if(F.col("_deleted")).alias("n_purged"),
+    )
+    store.write(rows)
+    log.info("users load %s: %s", store.path, metrics.get)
     changes.unpersist()
     return store
 
