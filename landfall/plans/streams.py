@@ -27,12 +27,13 @@ from landfall.streaming.landing import (
 ARRIVAL_COLUMNS = ("file_id", "file_name", "landed_at")
 
 
-def stream_new_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Emit each arriving CSV file of the landing folder once, in arrival
     order, with its arrival position ``seq``. Positions continue across
     restarts: they come from the emitted table, and a micro-batch replayed
-    after a failure rewrites its own batch."""
-    root = new_run_folder(spark, "arrivals")
+    after a failure rewrites its own batch. Pass the ``root`` of an earlier
+    run to resume it."""
+    root = root or new_run_folder(spark, "arrivals")
     schema = T.StructType([f for f in LISTING_SCHEMA.fields if f.name in ARRIVAL_COLUMNS] + [T.StructField("seq", T.IntegerType())])
     emitted = BatchTable(spark, f"{root}/emitted", ["file_id"], schema)
 
@@ -71,25 +72,27 @@ class InterruptedLoad(RuntimeError):
     """Raised on purpose to stop a load between two files."""
 
 
-def stream_users_history(spark: SparkSession, folder: str) -> DataFrame:
+def stream_users_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Maintain the users dimension from the landing folder read as a
-    stream, one users file per step, and return the dimension."""
-    wh = _stream_load(spark, folder, new_run_folder(spark, "stream-users"), ("users",), False)
+    stream, one users file per step, and return the dimension. Pass the
+    ``root`` of an earlier run to resume it."""
+    wh = _stream_load(spark, folder, root or new_run_folder(spark, "stream-users"), ("users",), False)
     return wh.users.resolved()
 
 
-def stream_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_transactions_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Maintain the transactions fact from the landing folder read as a
-    stream, one upsert per transactions file, and return the fact."""
-    wh = _stream_load(spark, folder, new_run_folder(spark, "stream-transactions"), ("transactions",), False)
+    stream, one upsert per transactions file, and return the fact. Pass the
+    ``root`` of an earlier run to resume it."""
+    wh = _stream_load(spark, folder, root or new_run_folder(spark, "stream-transactions"), ("transactions",), False)
     return wh.facts.resolved()
 
 
-def watch_and_load(spark: SparkSession, folder: str) -> DataFrame:
+def watch_and_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Watch the landing folder as a stream and load every new file into its
     table, staging files of unknown tables; returns one row per handled file
     with its outcome and the batch that committed it."""
-    wh = _stream_load(spark, folder, new_run_folder(spark, "watch"), ("users", "transactions"), True)
+    wh = _stream_load(spark, folder, root or new_run_folder(spark, "watch"), ("users", "transactions"), True)
     return wh.progress.batches().select("file_id", "file_name", "table_name", "outcome", "n_lines", "batch_id")
 
 

@@ -24,3 +24,13 @@ def test_restart_after_failure_matches_uninterrupted_run(spark, sf0001):
     rows = streams.restart_after_failure(spark, sf0001, fail_after=2).collect()
     assert {r["table_name"] for r in rows} == {"users", "transactions", "progress"}
     assert all(r["identical"] for r in rows)
+
+
+def test_stream_new_files_rerun_emits_nothing_twice(spark, sf0001):
+    from landfall.sources.tables import new_run_folder
+
+    root = new_run_folder(spark, "arrivals-test")
+    first = sorted(tuple(r) for r in streams.stream_new_files(spark, sf0001, root=root).collect())
+    again = sorted(tuple(r) for r in streams.stream_new_files(spark, sf0001, root=root).collect())
+    assert first == again
+    assert [r[3] for r in sorted(first, key=lambda r: r[3])] == list(range(1, len(first) + 1))
