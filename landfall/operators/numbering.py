@@ -28,6 +28,7 @@ def number_rows(
     start: int | Column = 1,
     name: str = "seq",
     per: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start + 1, ... in ``order``.
 
@@ -38,19 +39,24 @@ def number_rows(
     bucket count bounded (a hash prefix, a day, a file sequence number).
     With ``per`` columns, numbering restarts at ``start`` for each of their
     values (for example line numbers per file, bucketed by file split).
+    With ``where``, only rows meeting it are numbered (and counted); the
+    others pass through with a NULL number, so a caller need not split and
+    re-union its frame.
     """
     bcols = [f"_bucket{i}" for i in range(len(bucket))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)])
-    within = Window.partitionBy(*per, *bcols).orderBy(*order)
+    keep = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)], keep.alias("_numbered"))
+    within = Window.partitionBy(*per, *bcols).orderBy(F.col("_numbered").desc(), *order)
     ranked = tagged.withColumn("_rank", F.row_number().over(within))
     # Sizes come from the ranked rows themselves, so the input is shuffled
     # once; both uses read the same exchange.
-    sizes = ranked.groupBy(*per, *bcols).agg(F.max("_rank").alias("_size"))
+    sizes = ranked.groupBy(*per, *bcols).agg(F.count_if("_numbered").alias("_size"))
     before = Window.partitionBy(*per).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*per, *bcols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
+    number = F.when(F.col("_numbered"), start_col + F.col("_offset") + F.col("_rank") - 1)
     return (
         ranked.join(offsets, [*per, *bcols])
-        .withColumn(name, start_col + F.col("_offset") + F.col("_rank") - 1)
-        .drop(*bcols, "_offset", "_rank")
+        .withColumn(name, number)
+        .drop(*bcols, "_offset", "_rank", "_numbered")
     )

@@ -103,7 +103,10 @@ def apply_user_steps(history: DataFrame, steps: DataFrame, first_id: Column | in
     ids are ``first_id``, ``first_id + 1``, ... in (step, user_id, email)
     order, so later steps get higher ids.
     """
-    cur = stored_current(history).select(
+    # Only emails that appear in the steps can change; other stored rows stay
+    # where they are instead of joining the shuffle by email.
+    touched = steps.select("email").distinct()
+    cur = stored_current(history.join(touched, "email", "left_semi")).select(
         "email",
         F.lit(0).alias("step"),
         F.col("effective_start_date").alias("as_of"),
@@ -139,37 +142,36 @@ def apply_user_steps(history: DataFrame, steps: DataFrame, first_id: Column | in
         F.max("s_version").over(whole).alias("_base_version"),
         F.max("s_user_id").over(whole).alias("_base_user_id"),
     )
-    opened = seqd.filter(F.col("_changed")).select(
-        F.coalesce(F.col("_base_user_id"), email_hash_key(F.col("email"))).alias("user_id"),
+    kept = seqd.filter(F.col("_changed") | (F.col("step") == 0))
+    stored = F.col("step") == 0
+    versions = kept.select(
+        F.when(stored, F.col("s_user_id"))
+        .otherwise(F.coalesce(F.col("_base_user_id"), email_hash_key(F.col("email"))))
+        .alias("user_id"),
         "email",
         "name",
         "date_of_birth",
         "step",
         "as_of",
-        (F.coalesce(F.col("_base_version"), F.lit(0)) + F.col("_k")).cast("int").alias("version_number"),
-        F.when(F.col("_base_version").isNull() & (F.col("_k") == 1), F.lit("first"))
+        F.when(stored, F.col("s_version"))
+        .otherwise(F.coalesce(F.col("_base_version"), F.lit(0)) + F.col("_k"))
+        .cast("int")
+        .alias("version_number"),
+        F.when(stored, F.lit("stored"))
+        .when(F.col("_base_version").isNull() & (F.col("_k") == 1), F.lit("first"))
         .otherwise(F.lit("next"))
         .alias("kind"),
+        "s_id",
     )
-    opened = number_rows(
-        opened,
+    versions = number_rows(
+        versions,
         order=["step", "user_id", "email"],
         bucket=[F.col("step"), hex_prefix_bucket("user_id")],
         start=first_id,
-        name="id",
-    )
-    stored_rows = seqd.filter(F.col("step") == 0).select(
-        F.col("s_id").alias("id"),
-        F.col("s_user_id").alias("user_id"),
-        "name",
-        "email",
-        "date_of_birth",
-        "step",
-        "as_of",
-        F.col("s_version").alias("version_number"),
-        F.lit("stored").alias("kind"),
+        name="_new_id",
+        where=~stored,
     )
-    versions = opened.unionByName(stored_rows)
+    versions = versions.withColumn("id", F.coalesce("_new_id", "s_id")).drop("_new_id", "s_id")
     nxt = Window.partitionBy("email").orderBy("step")
     versions = versions.select(
         "*",

@@ -161,6 +161,7 @@ def _load_steps(spark: SparkSession, hist: DataFrame | None, steps: DataFrame, l
     if not last_step:
         return store
     base = hist if hist is not None else spark.createDataFrame([], DIM_SCHEMA)
+    steps = steps.persist()
     changes = scd2.apply_user_steps(base, steps, scd2.next_ids_start(base)).persist()
     metrics = Observation(f"{purpose}-load")
     rows = _with_purge(base, changes, last_step).observe(
@@ -173,6 +174,7 @@ def _load_steps(spark: SparkSession, hist: DataFrame | None, steps: DataFrame, l
     store.write(rows)
     log.info("users load %s: %s", store.path, metrics.get)
     changes.unpersist()
+    steps.unpersist()
     return store
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +34,12 @@ class BatchTable:
         self.schema = schema
         self.base = base
         self.columns = [f.name for f in schema.fields]
+        self._full_schema = T.StructType(
+            [*schema.fields, T.StructField("_deleted", T.BooleanType()), T.StructField("batch_id", T.IntegerType())]
+        )
+        # An empty append creates the folder (or leaves an existing table as
+        # it is), so reading before the first batch finds an empty table.
+        spark.createDataFrame([], self._full_schema).write.mode("append").partitionBy("batch_id").parquet(path)
 
     def write(self, rows: DataFrame, batch_id: int | None = None, deleted: bool = False) -> None:
         """Write ``rows`` as batch ``batch_id``, or as the batches named in
@@ -52,15 +57,9 @@ class BatchTable:
             .parquet(self.path)
         )
 
-    def batches(self) -> DataFrame | None:
-        """All written batch rows, or None before the first write."""
-        schema = T.StructType(
-            [*self.schema.fields, T.StructField("_deleted", T.BooleanType()), T.StructField("batch_id", T.IntegerType())]
-        )
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
-            return None
+    def batches(self) -> DataFrame:
+        """All written batch rows (none before the first write)."""
+        return self.spark.read.schema(self._full_schema).parquet(self.path)
 
     def resolved(self, before: int | None = None) -> DataFrame:
         """The table as of all batches below ``before`` (all when None).

@@ -28,14 +28,15 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw line table (``user_rows``, ``txn_rows``) for parsing.
 
     Parsing text is the CPU-heavy part of a load. When the table arrives in
-    fewer scan splits than the session has cores (a few large files, or
-    files written as one row group), the lines are spread over the cores by
-    a hash of (file_id, line_no): deterministic on retry, and balanced even
-    when one file holds most lines. With enough splits nothing changes.
+    far fewer scan splits than the session has cores (under a quarter: a few
+    large files, or files written as one row group), most cores would idle,
+    so the lines are spread over the cores by a hash of (file_id, line_no):
+    deterministic on retry, and balanced even when one file holds most
+    lines. A normally split input is read as it is, with no extra shuffle.
     """
     df = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 4 < cores:
         df = df.repartition(cores, "file_id", "line_no")
     return df
 
