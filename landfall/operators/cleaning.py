@@ -19,7 +19,7 @@ from landfall.operators.contracts import TRANSACTIONS, USERS, TableContract, con
 USER_RAW_COLUMNS = ("name", "email", "date_of_birth", "user_id")
 TXN_RAW_COLUMNS = ("id", "user_id", "amount", "transaction_date")
 TXN_VALUES = ("user_id", "amount", "transaction_date")
-_LINEAGE = ("file_id", "line_no", "seq", "file_name", "landed_at")
+_LINEAGE = ("file_id", "line_no", "seq", "batch_id", "file_name", "landed_at")
 
 
 def conform_users(bound: DataFrame, contract: TableContract = USERS) -> DataFrame:
@@ -111,7 +111,7 @@ def loadable_transactions(conformed: DataFrame) -> DataFrame:
     value (id included), exact repeats collapsed, and ids that still carry
     two value sets in a file dropped. One aggregation."""
     full = complete_transactions(conformed).filter(F.col("id").isNotNull())
-    carry = [c for c in ("seq", "landed_at") if c in conformed.columns]
+    carry = [c for c in ("seq", "batch_id", "landed_at") if c in conformed.columns]
     return (
         _one_value_set(full, ("file_id", *carry, "id"))
         .filter(F.col("_lo") == F.col("_hi"))
@@ -123,7 +123,7 @@ def first_line_per_email(valid: DataFrame) -> DataFrame:
     """One line per file and email: the one with the smallest line number,
     and ``n_lines`` valid lines of that email in that file. Emails compare
     exactly."""
-    carry = [c for c in ("seq", "landed_at", "step", "as_of") if c in valid.columns]
+    carry = [c for c in ("seq", "batch_id", "landed_at", "step", "as_of") if c in valid.columns]
     first = F.min(F.struct("line_no", "name", "date_of_birth")).alias("_first")
     return (
         valid.groupBy("file_id", *carry, "email")

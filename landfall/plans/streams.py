@@ -53,25 +53,15 @@ def _stream_load(spark: SparkSession, folder: str, root: str, tables: tuple[str,
     wh = Warehouse(spark, root, users_base=history(spark, folder), facts_base=stored_fact(spark, folder))
     user_rows = read_table(spark, folder, "user_rows")
     txn_rows = read_table(spark, folder, "txn_rows")
-    state = {"n": 0}
-
-    def before_commit(_file, _batch):
-        state["n"] += 1
-        if fail_after is not None and state["n"] >= fail_after:
-            raise InterruptedLoad(f"stopped after writing file {state['n']}, before recording it")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         files = classify_files(batch, LANDING_FOLDER)
-        load_files(wh, files, user_rows, txn_rows, tables=tables, stage_unknown=stage, before_commit=before_commit)
+        load_files(wh, files, user_rows, txn_rows, tables=tables, stage_unknown=stage, stop_after=fail_after)
 
     run_stream(listing_table_stream(spark, folder), handle, checkpoint_folder(root, "load"))
     return wh
 
 
-class InterruptedLoad(RuntimeError):
-    """Raised on purpose to stop a load between two files."""
-
-
 def stream_users_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Maintain the users dimension from the landing folder read as a
     stream, one users file per step, and return the dimension. Pass the
@@ -97,15 +87,15 @@ def watch_and_load(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def restart_after_failure(spark: SparkSession, folder: str, fail_after: int = 3) -> DataFrame:
-    """Stop the streamed folder load after the ``fail_after``-th file is
-    written but before it is recorded, restart it from the saved progress,
+    """Stop the streamed folder load after its data is written but only
+    ``fail_after`` files are recorded, restart it from the saved progress,
     and compare every table with an uninterrupted run. One row per table:
     row counts of both runs and whether they hold the same rows."""
     interrupted = new_run_folder(spark, "restart")
     try:
         _stream_load(spark, folder, interrupted, ("users", "transactions"), True, fail_after=fail_after)
     except Exception as e:  # the stream surfaces the stop as a query failure
-        if "stopped after writing file" not in str(e):
+        if "stopped after recording" not in str(e):
             raise
     resumed = _stream_load(spark, folder, interrupted, ("users", "transactions"), True)
     clean = _stream_load(spark, folder, new_run_folder(spark, "uninterrupted"), ("users", "transactions"), True)
