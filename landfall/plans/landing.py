@@ -2,10 +2,9 @@
 and transactions files in landing order, write rejects, stage files of
 unknown tables, retire what was handled, and report each file's outcome.
 
-Files are applied in one distributed pass per table (see
-:func:`landfall.operators.scd2.apply_user_steps` and
-:func:`landfall.operators.facts.apply_fact_steps`), each file's changes
-landing in its own batch of the target table.
+Files are applied by :func:`landfall.plans.loading.load_files`: one
+distributed pass per table, each file's changes landing in its own batch of
+the target table.
 """
 
 from __future__ import annotations
@@ -13,19 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.cleaning import transaction_rejects
-from landfall.operators.facts import FACT_SCHEMA, apply_fact_steps
-from landfall.operators.cleaning import loadable_transactions
 from landfall.operators.routing import classify_files, sequence_files
-from landfall.operators.scd2 import DIM_SCHEMA
-from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER, conformed_transactions, listing, users_files
-from landfall.plans.cleaning import user_rejects
-from landfall.plans.files import staged_lines
+from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER, listing
+from landfall.plans.loading import load_folder_tables
 from landfall.plans.transactions import stored_fact
-from landfall.plans.users import _file_steps, _with_purge, history
-from landfall.operators import scd2
-from landfall.sources.batch_table import BatchTable
-from landfall.sources.tables import new_run_folder, read_table
+from landfall.plans.users import history
+from landfall.sources.tables import read_table
 
 REPORT_COLUMNS = ("file_id", "table_name", "outcome", "n_lines", "seq")
 
@@ -59,36 +51,18 @@ def file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the whole landing folder in one batch and return the per-file
-    report, which is also written beside the loaded tables."""
-    root = new_run_folder(spark, "landing-load")
-    hist = history(spark, folder)
-    users = BatchTable(spark, f"{root}/users", ["id"], DIM_SCHEMA, base=hist)
-    last_users = users_files(spark, folder, with_seq=False).count()
-    if last_users:
-        steps = _file_steps(spark, folder, users_files(spark, folder))
-        changes = scd2.apply_user_steps(hist, steps, scd2.next_ids_start(hist)).persist()
-        users.write(_with_purge(hist, changes, last_users))
-        changes.unpersist()
-    stored = stored_fact(spark, folder)
-    facts = BatchTable(spark, f"{root}/transactions", ["id"], FACT_SCHEMA, base=stored)
-    conformed = conformed_transactions(spark, folder, with_seq=True).persist()
-    steps = loadable_transactions(conformed).select(
-        "id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"), "user_id", "amount", "transaction_date"
+    """Load the whole landing folder in one batch (users files in order into
+    the dimension, transactions files in order into the fact, rejects and
+    staged lines written by batch) and return the per-file report, which is
+    written beside the loaded tables with the retirement of each file."""
+    wh = load_folder_tables(
+        spark, folder, "landing-load", ("users", "transactions"),
+        users_base=history(spark, folder), facts_base=stored_fact(spark, folder), stage_unknown=True,
     )
-    facts.write(apply_fact_steps(stored, steps))
-    user_rejects(spark, folder).write.mode("overwrite").parquet(f"{root}/_rejects/users")
-    transaction_rejects(conformed).select("file_id", "line_no", "id", "reasons").write.mode("overwrite").parquet(
-        f"{root}/_rejects/transactions"
-    )
-    conformed.unpersist()
-    staged_lines(spark, folder).withColumn("table", F.col("staged_table")).write.mode("overwrite").partitionBy(
-        "table"
-    ).parquet(f"{root}/_staging")
     report = file_report(spark, folder)
-    report.write.mode("overwrite").parquet(f"{root}/_report")
-    retirement(report).write.mode("overwrite").parquet(f"{root}/_retired")
-    return spark.read.parquet(f"{root}/_report")
+    report.write.mode("overwrite").parquet(f"{wh.root}/_report")
+    retirement(report).write.mode("overwrite").parquet(f"{wh.root}/_retired")
+    return spark.read.parquet(f"{wh.root}/_report")
 
 
 def retirement(report: DataFrame, delete: bool = False) -> DataFrame:

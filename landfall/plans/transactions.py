@@ -13,6 +13,7 @@ from landfall.operators import scd2
 from landfall.operators.cleaning import collapse_repeats, complete_transactions, loadable_transactions, transaction_rejects
 from landfall.operators.facts import FACT_COLUMNS, FACT_SCHEMA, apply_fact_steps, stamp_audit
 from landfall.operators.skew import join_splitting_hot_keys
+from landfall.plans.loading import load_folder_tables
 from landfall.plans.common import DEFAULT_AS_OF, INPUTS_SQL, conformed_transactions, transactions_files, ts
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
@@ -64,9 +65,10 @@ def upsert_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 def replay_transactions_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every routed transactions file in landing order to the stored
     fact, each as its own upsert at its landing time and its own batch."""
-    lines = loadable_transactions(conformed_transactions(spark, folder, with_seq=True))
-    steps = lines.select("id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"), "user_id", "amount", "transaction_date")
-    return _upsert(spark, folder, steps, "transactions-replay")
+    wh = load_folder_tables(
+        spark, folder, "transactions-replay", ("transactions",), facts_base=stored_fact(spark, folder)
+    )
+    return wh.facts.resolved()
 
 
 def load_transactions_if_empty(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,23 +4,19 @@ reading, checking and exporting the stored history."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import email_hash_key, rows_to_json
-from landfall.operators.cleaning import first_line_per_email, latest_line_per_email, valid_users
+from landfall.operators.cleaning import latest_line_per_email, valid_users
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
 from landfall.operators import scd2
 from landfall.operators.scd2 import DIM_COLUMNS, DIM_SCHEMA
 from landfall.plans.common import DEFAULT_AS_OF, HASH_KEY_SQL, INPUTS_SQL, conformed_users, ts, users_files
-from landfall.plans.cleaning import user_rejects
+from landfall.plans.loading import load_folder_tables
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
 
-log = logging.getLogger("landfall.users")
-
 # Moment at which users_as_of reconstructs the dimension by default.
 DEFAULT_VALID_AT = "2023-09-01 00:00:00"
 
@@ -143,53 +139,10 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     ).select("email", "user_id", F.col("id").cast("long").alias("id"))
 
 
-def _with_purge(before: DataFrame, changes: DataFrame, purge_batch: int | Column) -> DataFrame:
-    """``changes`` plus tombstones, in ``purge_batch``, for the current rows
-    that the changed table leaves superseded."""
-    dead = scd2.purge_after(before, changes).select(
-        *DIM_COLUMNS, F.lit(True).alias("_deleted"), F.lit(purge_batch).alias("batch_id")
-    )
-    return changes.select(*DIM_COLUMNS, F.lit(False).alias("_deleted"), "batch_id").unionByName(dead)
-
-
-def _load_steps(spark: SparkSession, hist: DataFrame | None, steps: DataFrame, last_step: int | None, purpose: str):
-    """Write the change sets of ``steps`` to a new users table over ``hist``,
-    each step as its own batch, with the purge of superseded rows in batch
-    ``last_step``. The change set is persisted because both the written rows
-    and the purge derive from it."""
-    store = BatchTable(spark, new_run_folder(spark, purpose), ["id"], DIM_SCHEMA, base=hist)
-    if not last_step:
-        return store
-    base = hist if hist is not None else spark.createDataFrame([], DIM_SCHEMA)
-    steps = steps.persist()
-    changes = scd2.apply_user_steps(base, steps, scd2.next_ids_start(base)).persist()
-    metrics = Observation(f"{purpose}-load")
-    rows = _with_purge(base, changes, last_step).observe(
-        metrics,
-        F.count_if(~F.col("_deleted") & F.col("version_number").eqNullSafe(1) & F.col("is_current")).alias("n_new"),
-        F.count_if(~F.col("_deleted") & (F.col("version_number") > 1) & F.col("is_current")).alias("n_updated"),
-        F.count_if(~F.col("_deleted") & ~F.col("is_current")).alias("n_deactivated"),
-        F.count_if(F.col("_deleted")).alias("n_purged"),
-    )
-    store.write(rows)
-    log.info("users load %s: %s", store.path, metrics.get)
-    changes.unpersist()
-    steps.unpersist()
-    return store
-
-
-def _file_steps(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """One valid line per (file, email) of ``files``, the first by line
-    number, as a step numbered by the file's ``seq``."""
-    valid = valid_users(conformed_users(spark, folder)).drop("landed_at")
-    order = files.select("file_id", F.col("seq").alias("step"), F.col("landed_at").alias("as_of"))
-    return first_line_per_email(valid.join(order, "file_id")).select("step", "as_of", "email", "name", "date_of_birth")
-
-
 def load_users_file(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
     """Load one users file (by default the first routed one) into the stored
     dimension at its landing time: reject incomplete lines, write the change
-    set and the purge of superseded rows as one batch, log the counts, and
+    set and the purge of superseded rows as one batch with load metrics, and
     return the whole dimension afterwards."""
     files = users_files(spark, folder, with_seq=False)
     picked = files.filter(F.col("file_id") == file_id) if file_id is not None else files
@@ -197,30 +150,23 @@ def load_users_file(spark: SparkSession, folder: str, file_id: int | None = None
     hist = history(spark, folder)
     if first is None:
         return hist
-    one = files.filter(F.col("file_id") == first["file_id"]).withColumn("seq", F.lit(1))
-    rejects = user_rejects(spark, folder).join(one.select("file_id"), "file_id", "left_semi")
-    rejects.write.mode("overwrite").parquet(new_run_folder(spark, "rejects-users"))
-    store = _load_steps(spark, hist, _file_steps(spark, folder, one), 1, "users")
-    return store.resolved()
+    wh = load_folder_tables(spark, folder, "users-file", ("users",), users_base=hist, file_ids=[first["file_id"]])
+    return wh.users.resolved()
 
 
 def replay_users_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every routed users file in landing order to the stored
     dimension, each file's change set written as its own batch, superseded
     rows purged, and return the resulting history."""
-    files = users_files(spark, folder)
-    last = users_files(spark, folder, with_seq=False).count()
-    store = _load_steps(spark, history(spark, folder), _file_steps(spark, folder, files), last, "users")
-    return store.resolved()
+    wh = load_folder_tables(spark, folder, "users-replay", ("users",), users_base=history(spark, folder))
+    return wh.users.resolved()
 
 
 def rebuild_users_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Build the dimension from nothing by applying every routed users file
     in landing order; the first file with a valid line seeds it."""
-    files = users_files(spark, folder)
-    last = users_files(spark, folder, with_seq=False).count()
-    store = _load_steps(spark, None, _file_steps(spark, folder, files), last, "users-rebuild")
-    return store.resolved()
+    wh = load_folder_tables(spark, folder, "users-rebuild", ("users",))
+    return wh.users.resolved()
 
 
 def current_users(spark: SparkSession, folder: str) -> DataFrame:
