@@ -72,7 +72,7 @@ def replay_transactions_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_transactions_if_empty(spark: SparkSession, folder: str) -> DataFrame:
-    """The original loader's rule, from an empty fact: the first routed
+    """The load-if-empty rule, from an empty fact: the first routed
     transactions file with a clean row loads all its clean rows (exact
     repeats collapsed) stamped with its landing time; every other file is
     skipped and reported with its reason."""
