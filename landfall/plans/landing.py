@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.routing import classify_files, sequence_files
 from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER, listing
-from landfall.plans.loading import load_folder_tables
+from landfall.plans.loading import REJECT_SCHEMAS, load_folder_tables
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
 from landfall.sources.tables import read_table
@@ -118,3 +118,45 @@ SELECT file_id, file_name,
             ELSE 'kept' END AS action
 FROM report
 """
+
+
+def batch_summary(wh) -> DataFrame:
+    """Per committed batch of a warehouse: its file, table and outcome, the
+    lines it rejected, and what it wrote (users versions opened, closed and
+    purged; transactions inserted and updated). One aggregation per table."""
+    spark = wh.spark
+    users = wh.users.batches().groupBy("batch_id").agg(
+        F.count_if(~F.col("_deleted") & F.col("is_current")).alias("n_opened"),
+        F.count_if(~F.col("_deleted") & ~F.col("is_current")).alias("n_closed"),
+        F.count_if(F.col("_deleted")).alias("n_purged"),
+    )
+    facts = wh.facts.batches().groupBy("batch_id").agg(
+        F.count_if(F.col("created_at") == F.col("updated_at")).alias("n_inserted"),
+        F.count_if(F.col("created_at") != F.col("updated_at")).alias("n_updated"),
+    )
+    rejected = (
+        spark.read.schema(REJECT_SCHEMAS["users"]).parquet(f"{wh.rejects}/users").select("batch_id")
+        .unionByName(spark.read.schema(REJECT_SCHEMAS["transactions"]).parquet(f"{wh.rejects}/transactions").select("batch_id"))
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("n_rejected"))
+    )
+    progress = wh.progress.batches().select("batch_id", "file_id", "file_name", "table_name", "outcome", "n_lines")
+    out = progress.join(users, "batch_id", "left").join(facts, "batch_id", "left").join(rejected, "batch_id", "left")
+    counts = ("n_rejected", "n_opened", "n_closed", "n_purged", "n_inserted", "n_updated")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "batch_id", "file_id", "file_name", "table_name", "outcome", "n_lines",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in counts],
+    )
+
+
+def load_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole landing folder in one batch and report, per committed
+    batch, what it wrote: the reconciliation that follows a load."""
+    wh = load_folder_tables(
+        spark, folder, "landing-summary", ("users", "transactions"),
+        users_base=history(spark, folder), facts_base=stored_fact(spark, folder), stage_unknown=True,
+    )
+    out = f"{wh.root}/_summary"
+    batch_summary(wh).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

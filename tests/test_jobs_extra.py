@@ -25,3 +25,20 @@ def test_load_users_file_by_id_matches_default(spark, sf0001):
     a = sorted(map(tuple, users.load_users_file(spark, sf0001).collect()))
     b = sorted(map(tuple, users.load_users_file(spark, sf0001, file_id=first).collect()))
     assert a == b
+
+
+def test_batch_summary_reconciles_with_tables(spark, odd):
+    from landfall.plans import cleaning, landing
+    from landfall.plans.loading import load_folder_tables
+    from landfall.plans.transactions import stored_fact
+
+    hist, facts = users.history(spark, odd), stored_fact(spark, odd)
+    wh = load_folder_tables(spark, odd, "summary-test", ("users", "transactions"),
+                            users_base=hist, facts_base=facts, stage_unknown=True)
+    rows = landing.batch_summary(wh).collect()
+    total = {c: sum(r[c] for r in rows) for c in ("n_opened", "n_purged", "n_inserted", "n_rejected")}
+    assert wh.users.resolved().count() == hist.count() + total["n_opened"] - total["n_purged"]
+    assert wh.facts.resolved().count() == facts.count() + total["n_inserted"]
+    rejected = cleaning.reject_users(spark, odd).count() + cleaning.reject_transactions(spark, odd).count()
+    assert total["n_rejected"] == rejected
+    assert sorted(r["batch_id"] for r in rows) == list(range(1, len(rows) + 1))
