@@ -14,8 +14,8 @@ from landfall.plans.loading import Warehouse, load_files
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
 from landfall.sources.batch_table import BatchTable
-from landfall.sources.tables import new_run_folder, read_table
 from landfall.sources.csv_files import rows_tables, scan_csv_folder
+from landfall.sources.tables import new_run_folder, read_lines
 from landfall.streaming.landing import (
     LISTING_SCHEMA,
     checkpoint_folder,
@@ -39,8 +39,7 @@ def stream_new_files(spark: SparkSession, folder: str, root: str | None = None)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         files = classify_files(batch, LANDING_FOLDER).filter(F.col("handled"))
-        earlier = emitted.batches()
-        start = 0 if earlier is None else earlier.filter(F.col("batch_id") <= epoch_id).count()
+        start = emitted.batches().filter(F.col("batch_id") <= epoch_id).count()
         rows = sequence_files(files).select(*ARRIVAL_COLUMNS, (F.col("seq") + F.lit(start)).cast("int").alias("seq"))
         emitted.write(rows, epoch_id + 1)
 
@@ -51,8 +50,8 @@ def stream_new_files(spark: SparkSession, folder: str, root: str | None = None)
 def _stream_load(spark: SparkSession, folder: str, root: str, tables: tuple[str, ...], stage: bool,
                  fail_after: int | None = None) -> Warehouse:
     wh = Warehouse(spark, root, users_base=history(spark, folder), facts_base=stored_fact(spark, folder))
-    user_rows = read_table(spark, folder, "user_rows")
-    txn_rows = read_table(spark, folder, "txn_rows")
+    user_rows = read_lines(spark, folder, "user_rows")
+    txn_rows = read_lines(spark, folder, "txn_rows")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         files = classify_files(batch, LANDING_FOLDER)

@@ -70,12 +70,8 @@ class BatchTable:
         the batches are small.
         """
         written = self.batches()
-        if written is not None and before is not None:
+        if before is not None:
             written = written.filter(F.col("batch_id") < before)
-        if written is None:
-            if self.base is not None:
-                return self.base.select(*self.columns)
-            return self.spark.createDataFrame([], self.schema)
         values = [c for c in self.columns if c not in self.key]
         pick = F.max_by(F.struct(*values, "_deleted"), F.col("batch_id")).alias("_r")
         latest = written.groupBy(*self.key).agg(pick)
@@ -89,8 +85,5 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """Highest written batch id, 0 before the first write."""
-        written = self.batches()
-        if written is None:
-            return 0
-        top = written.agg(F.max("batch_id")).first()[0]
+        top = self.batches().agg(F.max("batch_id")).first()[0]
         return int(top or 0)
