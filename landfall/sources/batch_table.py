@@ -69,6 +69,11 @@ class BatchTable:
         left-anti join against those keys, so the base is not shuffled when
         the batches are small.
         """
+        if before is not None and before <= 1:
+            # Batches are numbered from 1, so nothing precedes batch 1.
+            if self.base is not None:
+                return self.base.select(*self.columns)
+            return self.spark.createDataFrame([], self.schema)
         written = self.batches()
         if before is not None:
             written = written.filter(F.col("batch_id") < before)
