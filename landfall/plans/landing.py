@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.routing import classify_files, sequence_files
 from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER, listing
-from landfall.plans.loading import REJECT_SCHEMAS, load_folder_tables
+from landfall.plans.loading import load_folder_tables
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
 from landfall.sources.tables import read_table
@@ -124,7 +124,6 @@ def batch_summary(wh) -> DataFrame:
     """Per committed batch of a warehouse: its file, table and outcome, the
     lines it rejected, and what it wrote (users versions opened, closed and
     purged; transactions inserted and updated). One aggregation per table."""
-    spark = wh.spark
     users = wh.users.batches().groupBy("batch_id").agg(
         F.count_if(~F.col("_deleted") & F.col("is_current")).alias("n_opened"),
         F.count_if(~F.col("_deleted") & ~F.col("is_current")).alias("n_closed"),
@@ -135,8 +134,8 @@ def batch_summary(wh) -> DataFrame:
         F.count_if(F.col("created_at") != F.col("updated_at")).alias("n_updated"),
     )
     rejected = (
-        spark.read.schema(REJECT_SCHEMAS["users"]).parquet(f"{wh.rejects}/users").select("batch_id")
-        .unionByName(spark.read.schema(REJECT_SCHEMAS["transactions"]).parquet(f"{wh.rejects}/transactions").select("batch_id"))
+        wh.read_rejects("users").select("batch_id")
+        .unionByName(wh.read_rejects("transactions").select("batch_id"))
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("n_rejected"))
     )

@@ -37,9 +37,16 @@ class BatchTable:
         self._full_schema = T.StructType(
             [*schema.fields, T.StructField("_deleted", T.BooleanType()), T.StructField("batch_id", T.IntegerType())]
         )
-        # An empty append creates the folder (or leaves an existing table as
-        # it is), so reading before the first batch finds an empty table.
-        spark.createDataFrame([], self._full_schema).write.mode("append").partitionBy("batch_id").parquet(path)
+        self._ready = False
+
+    def _ensure(self) -> None:
+        """Create the folder on first use with an empty append (an existing
+        table is left as it is), so reading before the first batch finds an
+        empty table rather than a missing path."""
+        if not self._ready:
+            empty = self.spark.createDataFrame([], self._full_schema)
+            empty.write.mode("append").partitionBy("batch_id").parquet(self.path)
+            self._ready = True
 
     def write(self, rows: DataFrame, batch_id: int | None = None, deleted: bool = False) -> None:
         """Write ``rows`` as batch ``batch_id``, or as the batches named in
@@ -56,9 +63,11 @@ class BatchTable:
             .partitionBy("batch_id")
             .parquet(self.path)
         )
+        self._ready = True
 
     def batches(self) -> DataFrame:
         """All written batch rows (none before the first write)."""
+        self._ensure()
         return self.spark.read.schema(self._full_schema).parquet(self.path)
 
     def resolved(self, before: int | None = None) -> DataFrame:
