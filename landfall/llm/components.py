@@ -1,0 +1,31 @@
+"""Connected components of links between ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landfall.llm.tables import settled
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label``, the smallest id reachable, of every linked id.
+
+    ``links`` has the columns ``a`` and ``b``. In each round an id takes the
+    smallest label among its neighbours, then the label of that label, so the
+    number of rounds grows with the logarithm of the longest chain. Links and
+    labels stay distributed; only the sum of the labels reaches the driver.
+    """
+    both = settled(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).where("a <> b").distinct())
+    labels = settled(both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.min("a")).alias("label")))
+    total = None
+    while True:
+        now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if now == total:
+            return labels
+        total = now
+        near = both.join(labels.withColumnRenamed("doc_id", "b"), "b").groupBy(F.col("a").alias("doc_id"))
+        near = near.agg(F.min("label").alias("near"))
+        closer = settled(labels.join(near, "doc_id").select("doc_id", F.least("label", "near").alias("label")))
+        onward = closer.select(F.col("doc_id").alias("label"), F.col("label").alias("next"))
+        labels = settled(closer.join(onward, "label", "left").select("doc_id", F.coalesce("next", "label").alias("label")))
