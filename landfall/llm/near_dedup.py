@@ -5,7 +5,7 @@ MinHash values, cut to 8 bits each. The signature is split into chunks. If
 two signatures differ in fewer than twice as many values as there are
 chunks, then by the pigeonhole principle some chunk differs in one value at
 most. So each chunk is indexed once for every value left out, and every pair
-under the distance threshold meets under some key. The threshold lies 3.5
+under the distance threshold meets under some key. The threshold lies three
 standard deviations above the distance that a pair at the asked similarity
 has on average. Pairs that meet are confirmed on their full shingle sets.
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.components import components
-from landfall.llm.tables import settled
+from landfall.llm.tables import settled, stored
 from landfall.llm.text_arrays import (
     LOWER_ASCII, documents, joined, mixed, per_row, span_hashes, text_blocks, window_hashes, window_rows, words,
 )
@@ -38,15 +38,15 @@ MOST_CHUNK_VALUES = 7
 _FACTORS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def chunk_values(percent: int) -> int:
-    """How many values a chunk may hold so that no similar pair is missed."""
+def chunk_values(percent: int) -> tuple[int, int]:
+    """How many values a chunk may hold, and the distance up to which every pair is found."""
     differ = (1 - percent / 100) * 255 / 256
-    for size in range(MOST_CHUNK_VALUES, 1, -1):
+    for size in range(MOST_CHUNK_VALUES, 0, -1):
         chunks = VALUES // size
         n = chunks * size
-        if 2 * chunks - 1 >= n * differ + 3.5 * math.sqrt(n * differ * (1 - differ)):
-            return size
-    return 1
+        most = math.floor(n * differ + 3 * math.sqrt(n * differ * (1 - differ)))
+        if most < 2 * chunks or size == 1:
+            return size, most
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,13 +136,13 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     named by its smallest ``doc_id``. Fewer than five words are one shingle.
     Documents without words are linked with nothing.
     """
-    size = chunk_values(percent)
+    size, most = chunk_values(percent)
     chunks = VALUES // size
-    sketched = settled(sketches(docs, size))
+    sketched = stored(sketches(docs, size))
     classes = sketched.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
         F.min("doc_id").alias("one"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
-    classes = settled(classes)
+    classes = stored(classes)
 
     slots = ", ".join(f"{~(255 << 8 * i)}" for i in range(size))
     keyed = (
@@ -151,8 +151,8 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .selectExpr("one", "copies", "chunk * 8 + slot as place", "xxhash64(chunk * 8 + slot, part & cast(mask as long)) as key")
     )
     hubs = keyed.groupBy("key").agg(F.min(F.struct(-F.col("copies"), "one")).alias("hub"), F.count("*").alias("n"))
-    met = settled(keyed.join(hubs.where("n > 1"), "key").select("key", "place", "one", F.col("hub.one").alias("hub"), "n"))
-    sets = settled(
+    met = stored(keyed.join(hubs.where("n > 1"), "key").select("key", "place", "one", F.col("hub.one").alias("hub"), "n"))
+    sets = stored(
         shingle_sets(documents(docs).join(met.select(F.col("one").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     )
     links = settled(confirmed(met.where("one <> hub").select(F.col("one").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
@@ -162,7 +162,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     apart = met.where("n > 2").join(labels, "one", "left").withColumn("label", F.coalesce("label", "one"))
     split = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = apart.where("one <> hub").join(split.select("key"), "key", "left_semi")
-    apart = settled(apart.join(classes.select("one", "signature"), "one").select("key", "place", "one", "label", "signature"))
+    apart = stored(apart.join(classes.select("one", "signature"), "one").select("key", "place", "one", "label", "signature"))
     # Each pair counts once: under its first chunk with one difference at most, and the first slot there.
     distances = [chunk_distance("x.signature", "y.signature", i) for i in range(chunks)]
     first = " and ".join(f"(x.place < {8 * i + 8} or {d} > 1)" for i, d in enumerate(distances))
@@ -170,7 +170,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = apart.alias("x").join(
         apart.alias("y"),
         F.expr(
-            f"x.key = y.key and x.place = y.place and x.label < y.label and {' + '.join(distances)} < {2 * chunks}"
+            f"x.key = y.key and x.place = y.place and x.label < y.label and {' + '.join(distances)} <= {most}"
             f" and {first} and (x.place % 8 = 0 or {chunk_now} = 1)"
         ),
     )

@@ -73,6 +73,9 @@ def word_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     starts, ends, by_row = words(data, offsets)
     hashes = span_hashes(data, starts, ends)
     rank, name = recompress(hashes, by_row)
+    # All windows with this symbol hold these words too, which tells chance matches apart.
+    near = window_hashes(hashes, SYMBOL_WORDS)
+    name[: len(near)] = joined(name[: len(near)], near)
     return by_row, rank, name, lambda at, length: window_hashes(hashes, length)[at]
 
 

@@ -102,10 +102,10 @@ def disguised(lower: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.n
     thrice = np.zeros(len(lower), bool)
     thrice[2:] = _WORDLIKE[lower[2:]] & (lower[2:] == lower[1:-1]) & (lower[1:-1] == lower[:-2])
     inner = sums(~_WORDLIKE[lower]) - ~_WORDLIKE[lower[ends - 1]]
-    odd = (sums(_HIDING[lower]) > 0) | (sums(thrice) > 0) | (inner > 1)
+    odd = (sums(_HIDING[lower]) > 0) | (sums(thrice) > 0) | (inner > 0)
     odd &= (2 * letters >= size) & (letters >= 2) & (size <= 30) & (size >= 3)
     text = lambda a, b: lower[a:b].tobytes().decode("utf-8", "replace")
-    found = [(int(row[i]), text(starts[i], ends[i]).strip(".,;:!?\"'()*#%&")) for i in np.flatnonzero(odd)]
+    found = [(int(row[i]), text(starts[i], ends[i]).rstrip(".,;:!?\"')*#%&").lstrip(".,;:?\"'(*#%&")) for i in np.flatnonzero(odd)]
     # Three or more single letters in a row are one spaced word.
     single = (size == 1) & (letters == 1)
     change = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]])))
