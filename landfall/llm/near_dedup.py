@@ -8,6 +8,10 @@ most. So each chunk is indexed once for every value left out, and every pair
 under the distance threshold meets under some key. The threshold lies three
 standard deviations above the distance that a pair at the asked similarity
 has on average. Pairs that meet are confirmed on their full shingle sets.
+Before that, a bitmap holds for each of ``PARITY_BITS`` bins whether the set
+has an odd number of shingles there. Two bitmaps never differ in more bits
+than the sets differ in shingles, which rules out most pairs that are too
+different and no other.
 
 Large groups don't produce all their pairs. Documents with equal sets are one
 document here. Those that meet under a key are first compared with one of
@@ -34,6 +38,7 @@ from landfall.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 VALUES = 128
+PARITY_BITS = 1024
 MOST_CHUNK_VALUES = 7
 _FACTORS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -68,8 +73,15 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found[one], rows[one]
 
 
+def parities(found: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each row and bin, one bit: whether the row has an odd number of shingles there."""
+    counts = np.zeros(n_rows * PARITY_BITS, np.uint8)
+    np.add.at(counts, rows * PARITY_BITS + (mixed(found + np.uint64(13)) % np.uint64(PARITY_BITS)).astype(np.int64), 1)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Each document's shingle count, a fingerprint of its set, and its signature by chunks."""
+    """Each document's shingle count, a fingerprint of its set, its signature by chunks, and its parities."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
@@ -85,17 +97,20 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 sets[0, filled] = np.add.reduceat(mixed(found), heads)
                 sets[1, filled] = np.add.reduceat(mixed(found + np.uint64(7)), heads)
             places = np.uint64(256) ** np.arange(size, dtype=np.uint64)
+            lists = lambda flat: pa.ListArray.from_arrays(
+                np.arange(len(n) + 1, dtype=np.int32) * (len(flat) // len(n)), pa.array(flat)
+            )
             chunks = (values.reshape(batch.num_rows, -1, size) * places).sum(axis=2, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(n.astype(np.int64)), *map(pa.array, sets.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * chunks.shape[1], pa.array(chunks.ravel())),
+                    lists(chunks.ravel()), lists(parities(found, rows, batch.num_rows)),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "signature"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "parity"],
             )
 
     return documents(docs).mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"
+        sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>, parity array<long>"
     )
 
 
@@ -140,7 +155,8 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     chunks = VALUES // size
     sketched = stored(sketches(docs, size))
     classes = sketched.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min("doc_id").alias("one"), F.count("*").alias("copies"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("one"), F.count("*").alias("copies"),
+        F.first("signature").alias("signature"), F.first("parity").alias("parity"),
     )
     classes = stored(classes)
 
@@ -162,15 +178,19 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     apart = met.where("n > 2").join(labels, "one", "left").withColumn("label", F.coalesce("label", "one"))
     split = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = apart.where("one <> hub").join(split.select("key"), "key", "left_semi")
-    apart = stored(apart.join(classes.select("one", "signature"), "one").select("key", "place", "one", "label", "signature"))
+    sketch = ["signature", "parity", "n_shingles"]
+    apart = stored(apart.join(classes.select("one", *sketch), "one").select("key", "place", "one", "label", *sketch))
     # Each pair counts once: under its first chunk with one difference at most, and the first slot there.
     distances = [chunk_distance("x.signature", "y.signature", i) for i in range(chunks)]
     first = " and ".join(f"(x.place < {8 * i + 8} or {d} > 1)" for i, d in enumerate(distances))
     chunk_now = "case " + " ".join(f"when x.place < {8 * i + 8} then {d}" for i, d in enumerate(distances)) + " end"
+    # Sets of together s shingles that differ in d are similar enough if (100 + percent) * d <= (100 - percent) * s.
+    differ = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_BITS // 64))
     pairs = apart.alias("x").join(
         apart.alias("y"),
         F.expr(
             f"x.key = y.key and x.place = y.place and x.label < y.label and {' + '.join(distances)} <= {most}"
+            f" and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"
             f" and {first} and (x.place % 8 = 0 or {chunk_now} = 1)"
         ),
     )
