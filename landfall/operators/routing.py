@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import header_columns, table_name_of
@@ -94,3 +94,11 @@ def bind_lines(
     return lines.join(meta, "file_id").select(
         "file_id", "line_no", *file_columns, *bound, hdr.alias("header_columns")
     )
+
+
+def line_fields(lines: DataFrame, columns: Sequence[str], header: Column) -> Column:
+    """Header name -> raw text of each line: the whole line where ``fields``
+    keeps it, else those of ``columns`` that the header names."""
+    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).alias("value")) for c in columns])
+    bound = F.map_from_entries(F.filter(entries, lambda e: F.array_contains(header, e["key"])))
+    return F.coalesce(F.col("fields"), bound) if "fields" in lines.columns else bound

@@ -140,7 +140,7 @@ def watch_landing_folder(
         if not arrived:
             return
         headers, lines = scan_csv_folder(spark, [r["path"] for r in arrived])
-        listing = batch.join(headers.select("path", F.array_join("header", ",").alias("_h")), "path", "left")
+        listing = batch.join(headers.select("path", F.array_join("header", ",", "").alias("_h")), "path", "left")
         listing = listing.withColumn("header", F.col("_h")).drop("_h")
         user_rows, txn_rows = rows_tables(lines, listing)
         files = classify_files(listing.drop("path"), LANDING_FOLDER)
