@@ -95,7 +95,10 @@ def transaction_rejects(conformed: DataFrame) -> DataFrame:
         .filter(F.col("_lo") != F.col("_hi"))
         .select("file_id", "id", F.lit(True).alias("_dup"))
     )
-    flagged = conformed.join(dup, ["file_id", "id"], "left")
+    # Lines without an id, maybe a whole file's, need no join.
+    flagged = conformed.filter(F.col("id").isNotNull()).join(dup, ["file_id", "id"], "left").unionByName(
+        conformed.filter(F.col("id").isNull()).withColumn("_dup", F.lit(None).cast("boolean"))
+    )
     reasons = F.when(
         F.col("_dup"), F.array_append(F.col("missing"), F.lit("duplicate_id"))
     ).otherwise(F.col("missing"))

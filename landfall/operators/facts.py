@@ -49,9 +49,10 @@ def apply_fact_steps(stored: DataFrame, steps: DataFrame) -> DataFrame:
 
     ``steps`` has at most one row per (``step``, ``id``) with ``as_of`` and
     the three values. An insert or update is written in the batch of its
-    step, carrying the created_at it keeps.
+    step, carrying the created_at it keeps. Only stored rows with an id in
+    the steps can change, so no others are sorted by id.
     """
-    base = stored.select(
+    base = stored.join(steps.select("id"), "id", "left_semi").select(
         "id",
         F.lit(0).alias("step"),
         *VALUES,

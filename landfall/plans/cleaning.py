@@ -16,7 +16,6 @@ from landfall.operators.cleaning import (
     valid_users,
 )
 from landfall.operators.facts import stamp_audit as stamp
-from landfall.operators.skew import join_splitting_hot_keys
 from landfall.plans.common import (
     DEFAULT_AS_OF,
     HASH_KEY_SQL,
@@ -167,20 +166,13 @@ def stamp_audit(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 
 def orphan_incoming_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming transactions lines whose user key is neither a stored user
-    nor the key of an email in the incoming users files. Reported only.
-
-    Keys are compared once per distinct user key; only the orphan keys are
-    joined back to the lines, with hot keys broadcast."""
+    nor the key of an email in the incoming users files. Reported only."""
     lines = txn_lines(spark, folder).filter(F.col("user_id").isNotNull()).select("file_id", "line_no", "user_id")
     stored = read_table(spark, folder, "user_history").select("user_id")
     incoming = user_lines(spark, folder).filter(F.col("email").isNotNull()).select(
         email_hash_key(F.col("email")).alias("user_id")
     )
-    known = stored.unionByName(incoming).distinct()
-    orphan_keys = lines.select("user_id").distinct().join(known, "user_id", "left_anti")
-    return join_splitting_hot_keys(lines, orphan_keys, "user_id", "left_semi").select(
-        "file_id", "line_no", "user_id"
-    )
+    return lines.join(stored.unionByName(incoming), "user_id", "left_anti").select("file_id", "line_no", "user_id")
 
 
 _DMY = "regexp_full_match({0}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')"

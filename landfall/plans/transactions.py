@@ -12,7 +12,6 @@ from landfall.functions import rows_to_json
 from landfall.operators import scd2
 from landfall.operators.cleaning import collapse_repeats, complete_transactions, loadable_transactions, transaction_rejects
 from landfall.operators.facts import FACT_COLUMNS, FACT_SCHEMA, apply_fact_steps, stamp_audit
-from landfall.operators.skew import join_splitting_hot_keys
 from landfall.plans.loading import load_folder_tables
 from landfall.plans.common import DEFAULT_AS_OF, INPUTS_SQL, conformed_transactions, transactions_files, ts
 from landfall.sources.batch_table import BatchTable
@@ -100,10 +99,9 @@ def load_transactions_if_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stored transactions whose user key matches no stored user row.
-    Reported only; hot keys are joined by broadcast."""
+    Reported only."""
     fact = stored_fact(spark, folder).select("id", "user_id", "amount", "transaction_date")
-    known = read_table(spark, folder, "user_history").select("user_id").distinct()
-    return join_splitting_hot_keys(fact, known, "user_id", "left_anti").select(
+    return fact.join(read_table(spark, folder, "user_history"), "user_id", "left_anti").select(
         "id", "user_id", "amount", "transaction_date"
     )
 
@@ -115,7 +113,7 @@ def transactions_with_current_user(spark: SparkSession, folder: str) -> DataFram
     users = scd2.current_users(read_table(spark, folder, "user_history")).select(
         "user_id", "name", "email", "version_number"
     )
-    return join_splitting_hot_keys(fact, users, "user_id", "left").select(
+    return fact.join(users, "user_id", "left").select(
         "id", "user_id", "amount", "transaction_date", "name", "email", "version_number"
     )
 

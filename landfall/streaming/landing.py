@@ -37,6 +37,9 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
+# Spark's file streams leave out files this much older than the newest one.
+ANY_AGE = "36500d"
+
 # Columns of Spark's binaryFile source; only path and metadata are selected.
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -49,14 +52,12 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 
 def listing_table_stream(spark: SparkSession, folder: str, name: str = "landed_files") -> DataFrame:
-    """The ``<folder>/<name>.parquet`` listing read as a stream; new listing
-    files matching the name are picked up as they appear."""
-    return (
-        spark.readStream.schema(LISTING_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """The ``<folder>/<name>.parquet`` listing read as a stream. As a folder
+    of Parquet files it may grow: rows of files added later follow on the next
+    read, however old the files are."""
+    # As a pattern, the path may name a single file as well as a folder.
+    path = f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+    return spark.readStream.schema(LISTING_SCHEMA).option("maxFileAge", ANY_AGE).parquet(path)
 
 
 def landing_folder_stream(
@@ -81,6 +82,7 @@ def landing_folder_stream(
         .option("pathGlobFilter", f"*{suffix}")
         .option("recursiveFileLookup", "false")
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
     )
     if delete_handled:
         reader = reader.option("cleanSource", "delete")

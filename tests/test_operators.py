@@ -1,11 +1,10 @@
-"""Numbering, skew-safe joins and batch tables on rows built here."""
+"""Numbering, upserts and batch tables on rows built here."""
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
-from landfall.operators.skew import join_splitting_hot_keys
+from landfall.plans import transactions
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder
 
@@ -18,22 +17,27 @@ def test_number_rows_equals_global_row_number(spark):
     assert got.count() == 5000
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_join_splitting_hot_keys_equals_plain_join(spark, how):
-    # one key holds half of the rows; one key has no match; one row has a null key
-    big = spark.range(0, 4000).select(
+def test_joins_with_one_key_in_half_of_the_fact(spark, tmp_path):
+    fact = spark.range(0, 400).selectExpr(
         "id",
-        F.when(F.col("id") % 2 == 0, F.lit("hot"))
-        .when(F.col("id") == 1, F.lit(None))
-        .otherwise((F.col("id") % 97).cast("string"))
-        .alias("k"),
+        "case when id = 1 then null when id % 2 = 0 then 'hot' else concat('u', id % 7) end as user_id",
+        "cast(id as double) as amount",
+        *[f"timestamp_ntz '2024-01-01 00:00:00' as {c}" for c in ("transaction_date", "created_at", "updated_at")],
     )
-    small = spark.createDataFrame([("hot", "H")] + [(str(i), f"v{i}") for i in range(0, 96)], "k string, v string")
-    got = join_splitting_hot_keys(big, small, "k", how, min_share=0.1)
-    want = big.join(small, "k", how)
-    cols = sorted(want.columns)
-    assert got.select(cols).exceptAll(want.select(cols)).isEmpty()
-    assert want.select(cols).exceptAll(got.select(cols)).isEmpty()
+    users = spark.createDataFrame(
+        [(1, "hot", "H", "h@x", True, 2), (2, "u1", "A", "a@x", True, 1), (3, "u1", "B", "b@x", False, 2)],
+        "id long, user_id string, name string, email string, is_current boolean, version_number int",
+    ).selectExpr(
+        "*", "date '2000-01-01' as date_of_birth", "timestamp_ntz '2024-01-01 00:00:00' as effective_start_date",
+        "cast(null as timestamp_ntz) as effective_end_date",
+    )
+    fact.write.parquet(str(tmp_path / "txn_store.parquet"))
+    users.write.parquet(str(tmp_path / "user_history.parquet"))
+    names = {r["id"]: r["name"] for r in transactions.transactions_with_current_user(spark, str(tmp_path)).collect()}
+    key = lambda i: None if i == 1 else "hot" if i % 2 == 0 else f"u{i % 7}"
+    assert names == {i: {"hot": "H", "u1": "A"}.get(key(i)) for i in range(400)}
+    orphans = {r["id"] for r in transactions.orphan_transactions(spark, str(tmp_path)).collect()}
+    assert orphans == {i for i in range(400) if key(i) not in ("hot", "u1")}
 
 
 def test_batch_table_rewrites_and_resolves(spark):

@@ -34,3 +34,15 @@ def test_stream_new_files_rerun_emits_nothing_twice(spark, sf0001):
     again = sorted(tuple(r) for r in streams.stream_new_files(spark, sf0001, root=root).collect())
     assert first == again
     assert [r[3] for r in sorted(first, key=lambda r: r[3])] == list(range(1, len(first) + 1))
+
+
+def test_stream_follows_a_growing_listing(spark, sf0001, tmp_path):
+    from landfall.sources.tables import new_run_folder, read_table
+
+    listing, root = str(tmp_path / "landed_files.parquet"), new_run_folder(spark, "arrivals-test")
+    rows = read_table(spark, sf0001, "landed_files").orderBy("landed_at", "file_id").collect()
+    schema, half = read_table(spark, sf0001, "landed_files").schema, len(rows) // 2
+    for part in (rows[:half], rows[half:]):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(listing)
+        got = streams.stream_new_files(spark, str(tmp_path), root=root)
+    assert _bag(got) == _bag(streams.stream_new_files(spark, sf0001))
