@@ -10,6 +10,7 @@ time, and the ids are read from it backwards.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
@@ -77,6 +78,7 @@ class PieceCoder:
             lambda left: Remembered(lambda right: self.merged(left + right) == ([left, right] if left else [right]))
         )
         self.word_ids = Remembered(self.encode_word)
+        self.word_forms = Remembered(self.word_form)
 
     def merged(self, text: str) -> list[str]:
         """Merge a short text by the model's rule: best score first, then leftmost."""
@@ -113,6 +115,11 @@ class PieceCoder:
             end -= len(piece)
         return tuple(reversed(found))
 
+    def word_form(self, word: str) -> tuple[str, str]:
+        """The ids of a word, written out, and the text decoded from them."""
+        ids = self.encode_word(word)
+        return " ".join(map(str, ids)), self.spelled(ids)
+
     def split(self, text: str) -> list[str]:
         """The text in the model's normal form, cut where no piece crosses."""
         return self.words.findall(self.model.normalize(text))
@@ -136,6 +143,12 @@ class PieceCoder:
         return self.spelled(ids).removeprefix(" ")
 
 
+@functools.cache
+def worker_coder(model_file: str) -> PieceCoder:
+    """The coder of this Python process: later tasks find its tables and words ready."""
+    return PieceCoder(model_file)
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids``, the piece ids of each whole text with the end id.
 
@@ -144,7 +157,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model_file)
+        coder = worker_coder(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
@@ -163,13 +176,8 @@ def round_trip_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model_file)
-
-        def both(word: str) -> tuple[str, str]:
-            ids = coder.encode_word(word)
-            return " ".join(map(str, ids)), coder.spelled(ids)
-
-        known = Remembered(both)
+        coder = worker_coder(model_file)
+        known = coder.word_forms
         end = str(coder.model.eos_id())
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
