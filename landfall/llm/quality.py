@@ -44,7 +44,7 @@ def _flags(text: bytes) -> np.ndarray:
 
 
 _SYMBOL = _flags(b"#*$%&|<>")
-_SEPARATOR = _flags(b"|>~\xb7")
+_SEPARATOR = _flags(b"|>~")
 _MARK = _flags(b"#*$%&<>=_^~\\!{}")
 _SENTENCE_END = _flags(b".!?:;\"')]" + bytes(range(0x80, 0xC0)))
 
@@ -88,7 +88,9 @@ def judge(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray],
     failed = 2 * _sums(_MARK[data], line_start, line_end) >= line_words
     failed &= line_words >= 3
     # Navigation: items between separators, or a few words that end no sentence.
-    failed |= 4 * _sums(_SEPARATOR[data], line_start, line_end) >= line_words
+    separators = _SEPARATOR[data]
+    separators[1:] |= (data[:-1] == 0xC2) & (data[1:] == 0xB7)  # the middle dot
+    failed |= 4 * _sums(separators, line_start, line_end) >= line_words
     failed |= (line_words <= 3) & ~_SENTENCE_END[last]
     # Stutter: half of the words only repeat the word before them.
     again = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(starts)]

@@ -61,6 +61,18 @@ def test_failed_lines_go_and_clean_text_stays(spark):
     assert cleaned[4].text == f"{prose} More of it.\nThe end came soon after that."
 
 
+def test_separators_are_whole_characters(spark):
+    greek = "Η μητέρα της είπε ότι η ζωή στη μικρή πόλη ήταν ήσυχη και η θάλασσα ήταν πάντα κοντά στην αυλή."
+    russian = "Зима здесь злая.\nЗа забором звенит звонок, и все зовут друзей назад."
+    chinese = "大海很美。\n海上的船向海边开来。"
+    found = by_id(quality.quality_report(documents(spark, [
+        (1, greek), (2, f"{russian}\nМы знаем, что они придут сюда завтра утром."), (3, chinese),
+        (4, "\n".join(f"{i}、{chinese}" for i in range(12))), (5, "Home · News · Sport · Contact us."),
+    ])))
+    assert [found[i].n_failed_lines for i in range(1, 6)] == [0, 0, 0, 0, 1]
+    assert found[1].kept and found[2].kept and found[4].kept
+
+
 def test_exact_copies(docs, texts):
     groups = defaultdict(list)
     for i, text in texts:
