@@ -23,6 +23,8 @@ MIN_WORDS = 20
 REPEAT_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 MAX_LOST_PERCENT = 50
+#: A line is boilerplate if such phrases hold at least this share of its words.
+BOILERPLATE_PERCENT = 20
 
 #: Phrases of notices that sites put around their texts, in lower case.
 BOILERPLATE = (
@@ -96,14 +98,19 @@ def judge(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray],
     again = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(starts)]
     again[heads] = False
     failed |= 2 * _sums(again, heads, heads + line_words) >= line_words
-    lower = LOWER_ASCII[data].tobytes()
+    # Boilerplate: phrases of notices make up a large share of the words.
+    lower, found = LOWER_ASCII[data].tobytes(), []
     for phrase in BOILERPLATE:
         at = lower.find(phrase)
         while at >= 0:
-            line = np.searchsorted(line_start, at, side="right") - 1
-            failed[line] = True
-            at = lower.find(phrase, int(line_end[line]))
-
+            found.append((at, at + len(phrase)))
+            at = lower.find(phrase, at + len(phrase))
+    if found:
+        at, to = np.array(found).T
+        first, final = np.searchsorted(ends, at, side="right"), np.searchsorted(starts, to) - 1
+        within = row_of_word[first] == row_of_word[final]
+        notice = covered(len(starts), first[within], final[within] + 1)
+        failed |= 100 * _sums(notice, heads, heads + line_words) >= BOILERPLATE_PERCENT * line_words
     sizes = line_end - line_start
     total = np.bincount(line_row, sizes, n)
     lost = 100 * np.bincount(line_row[failed], sizes[failed], n) / np.maximum(total, 1)

@@ -73,6 +73,17 @@ def test_separators_are_whole_characters(spark):
     assert found[1].kept and found[2].kept and found[4].kept
 
 
+def test_long_lines_may_mention_boilerplate(spark, texts):
+    article = texts[10][1]
+    told = article[:-1] + " and the new privacy policy was read aloud."
+    notice = "Read our terms of use and privacy policy before you go on."
+    cleaned = by_id(quality.clean_documents(documents(spark, [(1, told), (2, f"{article}\n{notice}")])))
+    assert cleaned[1].text == told and cleaned[2].text == f"{article}\n"
+    # A phrase doesn't reach from one document into the next.
+    split = by_id(quality.quality_report(documents(spark, [(1, "This line is about privacy"), (2, " policy and what it is for.")]).coalesce(1)))
+    assert split[1].n_failed_lines == split[2].n_failed_lines == 0
+
+
 def test_exact_copies(docs, texts):
     groups = defaultdict(list)
     for i, text in texts:
