@@ -37,13 +37,14 @@ STANDS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
     "|": "il", "+": "t", "(": "c", "€": "e",
 }
-SEPARATORS = " .-_*~'"
+#: What it costs to begin a new word where the writing has no letter, besides the model's own price.
+NEW_WORD = -1.0
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _CODES = np.zeros(256, np.int64)  # 0 stands between words, 27 for letters beyond a to z
 _CODES[97:123] = np.arange(1, 27)
 _CODES[0x80:] = 27
 _HIDING = np.zeros(256, bool)
-_HIDING[list(b"0134578@$")] = True
+_HIDING[list(b"01345789@$|+")] = True
 _WORDLIKE = np.zeros(256, bool)
 _WORDLIKE[[*range(97, 123), *range(0x80, 256)]] = True
 
@@ -66,54 +67,77 @@ def character_model(docs: DataFrame) -> np.ndarray:
     for letters, n in documents(docs).mapInArrow(count, "letters long, n long").groupBy("letters").agg(F.sum("n")).collect():
         counts[letters] += n
     counts = counts.reshape(28, 28, 28)
+    # Plain words have no letter three times in a row.
+    every = np.arange(1, 27)
+    counts[every, every, every] = 0.1
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a written one."""
-    paths = {(0, 0): (0.0, "")}
+def restore(written: str, model: np.ndarray, split: bool = False) -> str:
+    """The likeliest plain word behind a written one, or with ``split`` the likeliest words."""
+    # A path's text is its last character and the text before that.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for c in written:
-        onward: dict[tuple[int, int], tuple[float, str]] = {}
+        onward: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-        def offer(state: tuple[int, int], score: float, text: str) -> None:
+        def offer(state: tuple[int, int], score: float, text: tuple | None) -> None:
             if state not in onward or onward[state][0] < score:
                 onward[state] = score, text
 
+        letters = STANDS_FOR.get(c, c if c in _LETTERS or c > "\x7f" else "")
+        cost = 0.0 if letters == c else -1.0
         for (a, b), (score, text) in paths.items():
-            letters = STANDS_FOR.get(c, c if c in _LETTERS or c > "\x7f" else "")
-            cost = 0.0 if letters == c else -1.0
             for letter in letters:
-                if text and text[-1] == letter:
+                if text and text[0] == letter:
                     offer((a, b), score - 1.0, text)
                 code = _LETTERS.find(letter) + 1 or 27
-                offer((b, code), score + cost + model[a, b, code], text + letter)
-            if c in SEPARATORS or not letters:
+                offer((b, code), score + cost + model[a, b, code], (letter, text))
+            if not letters:
                 offer((a, b), score - 0.5, text)
+                if split and b:
+                    offer((b, 0), score + NEW_WORD + model[a, b, 0], (" ", text))
         paths = onward
-    return max(paths.values())[1]
+    _, text = max(((score + (model[a, b, 0] if b else 0.0), text) for (a, b), (score, text) in paths.items()), key=lambda x: x[0])
+    plain = []
+    while text:
+        letter, text = text
+        plain.append(letter)
+    return "".join(reversed(plain))
+
+
+def readings(written: str, model: np.ndarray) -> list[str]:
+    """The words that a written one may stand for, read as one word and as several."""
+    whole = restore(written, model)
+    several = [] if written.isalpha() else restore(written, model, split=True).split()
+    return list(dict.fromkeys([whole, *several] if whole else several))
 
 
 def disguised(lower: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray) -> list[tuple[int, str]]:
-    """Row and text of the words that may be disguised."""
+    """Row and text of the words that may be disguised.
+
+    Numbers and amounts are not: they hold neither a letter nor an ``@``.
+    """
     if not len(starts):
         return []
     sums = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[np.stack([starts, ends])], axis=0)[0]
-    letters, size = sums(_WORDLIKE[lower]), ends - starts
+    letter, hiding = _WORDLIKE[lower], _HIDING[lower]
+    euro = np.flatnonzero((lower[:-2] == 0xE2) & (lower[1:-1] == 0x82) & (lower[2:] == 0xAC))
+    letter[euro[:, None] + np.arange(3)] = False
+    hiding[euro] = True
     thrice = np.zeros(len(lower), bool)
-    thrice[2:] = _WORDLIKE[lower[2:]] & (lower[2:] == lower[1:-1]) & (lower[1:-1] == lower[:-2])
-    inner = sums(~_WORDLIKE[lower]) - ~_WORDLIKE[lower[ends - 1]]
-    odd = (sums(_HIDING[lower]) > 0) | (sums(thrice) > 0) | (inner > 0)
-    odd &= (2 * letters >= size) & (letters >= 2) & (size <= 30) & (size >= 3)
+    thrice[2:] = letter[2:] & (lower[2:] == lower[1:-1]) & (lower[1:-1] == lower[:-2])
+    inner = sums(~letter) - ~letter[ends - 1]
+    spelt = sums(letter | (lower == ord("@"))) > 0
+    single = sums((lower & 0xC0) != 0x80) == 1
+    odd = spelt & ~single & ((sums(hiding) > 0) | (sums(thrice) > 0) | (inner > 0))
     text = lambda a, b: lower[a:b].tobytes().decode("utf-8", "replace")
     found = [(int(row[i]), text(starts[i], ends[i]).rstrip(".,;:!?\"')*#%&").lstrip(".,;:?\"'(*#%&")) for i in np.flatnonzero(odd)]
-    # Three or more single letters in a row are one spaced word.
-    single = (size == 1) & (letters == 1)
-    change = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]])))
-    for a, b in zip(change[::2], change[1::2]):
-        for r in np.unique(row[a:b]) if b - a >= 3 else ():
-            mine = np.flatnonzero(row[a:b] == r) + a
-            if 3 <= len(mine) <= 30:
-                found.append((int(r), " ".join(text(starts[i], ends[i]) for i in mine)))
+    # Three or more single characters in a row are spaced words.
+    at = np.flatnonzero(single)
+    heads = np.flatnonzero((np.diff(at, prepend=-2) > 1) | (np.diff(row[at], prepend=-1) > 0))
+    for a, b in zip(heads, np.append(heads[1:], len(at))):
+        if b - a >= 3 and spelt[at[a:b]].any():
+            found.append((int(row[at[a]]), " ".join(text(starts[i], ends[i]) for i in at[a:b])))
     return found
 
 
@@ -122,7 +146,7 @@ def features(data: np.ndarray, offsets: np.ndarray, plain: Remembered) -> tuple[
     lower = LOWER_ASCII[data]
     starts, ends, by_row = words(lower, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(by_row))
-    found = [(r, text) for r, written in disguised(lower, starts, ends, row) if (text := plain[written])]
+    found = [(r, text) for r, written in disguised(lower, starts, ends, row) for text in plain[written]]
     if found:
         extra = [text.encode() for _, text in found]
         stops = np.cumsum([len(x) for x in extra]) + len(lower)
@@ -149,7 +173,7 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> np.ndarray:
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = Remembered(lambda written: restore(written, model))
+        plain = Remembered(lambda written: readings(written, model))
         for rows, data, offsets in text_blocks(batches):
             numbers, row = features(data, offsets, plain)
             pairs = np.unique(np.repeat(row, numbers.shape[1]) * WEIGHTS + numbers.ravel())
@@ -181,7 +205,7 @@ def toxicity(docs: DataFrame, weights: np.ndarray, model: np.ndarray) -> DataFra
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, model = shared.value
-        plain = Remembered(lambda written: restore(written, model))
+        plain = Remembered(lambda written: readings(written, model))
         for rows, data, offsets in text_blocks(batches):
             numbers, row = features(data, offsets, plain)
             doubt = np.log1p(-weights[numbers].max(axis=1, initial=0).astype(np.float64))

@@ -174,8 +174,11 @@ def test_pieces_equal_the_library(docs, texts):
 def test_toxicity_on_held_out_documents(spark):
     # Insults stand for any word that marks toxic documents; all texts are made up.
     prose = odd_texts()[10][1].split(" ")
-    hidden = ["you idiot", "you 1d10t", "an i d i o t", "iiidiooot he", "such an !diot"]
-    texts = [(i, " ".join(prose[i % 40 : i % 40 + 60]) + (f" {hidden[i % 5] if i > 300 else hidden[0]}" if i % 3 == 0 else "") + f" n{i}")
+    hidden = [
+        "idiot", "1d10t", "an i d i o t", "iiidiooot he", "such an !diot", "i--d--i--o--t", "i d 1 o t", f"id{'i' * 40}ot",
+        " ".join(prose[3] + "idiot"), " ".join("idiot" * 8),
+    ]
+    texts = [(i, " ".join(prose[i % 40 : i % 40 + 60]) + (f" {hidden[i // 3 % 10] if i > 300 else hidden[0]}" if i % 3 == 0 else "") + f" n{i}")
              for i in range(1, 401)]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1, 301)] + [(None, 1), (5, None)], "doc_id long, toxic int")
