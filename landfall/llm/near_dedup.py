@@ -5,9 +5,9 @@ MinHash values, cut to 8 bits each. The signature is split into chunks. If
 two signatures differ in fewer than twice as many values as there are
 chunks, then by the pigeonhole principle some chunk differs in one value at
 most. So each chunk is indexed once for every value left out, and every pair
-under the distance threshold meets under some key. The threshold lies three
-standard deviations above the distance that a pair at the asked similarity
-has on average. Pairs that meet are confirmed on their full shingle sets.
+under that distance meets under some key. Chunks are so many that the distance
+lies at least 3.5 standard deviations above the one that a pair at the asked
+similarity has on average. Pairs that meet are confirmed on their full shingle sets.
 Before that, a bitmap holds for each of ``PARITY_BITS`` bins whether the set
 has an odd number of shingles there. Two bitmaps never differ in more bits
 than the sets differ in shingles, which rules out most pairs that are too
@@ -49,9 +49,8 @@ def chunk_values(percent: int) -> tuple[int, int]:
     for size in range(MOST_CHUNK_VALUES, 0, -1):
         chunks = VALUES // size
         n = chunks * size
-        most = math.floor(n * differ + 3 * math.sqrt(n * differ * (1 - differ)))
-        if most < 2 * chunks or size == 1:
-            return size, most
+        if 2 * chunks - 1 >= n * differ + 3.5 * math.sqrt(n * differ * (1 - differ)) or size == 1:
+            return size, 2 * chunks - 1
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,18 @@
-"""The bitmap of a shingle set never overstates how far two sets differ."""
+"""What rules out pairs of shingle sets before they are compared in full."""
+
+import math
 
 import numpy as np
+import pytest
+
+from landfall.llm.near_dedup import VALUES, chunk_values, parities
+
 
-from landfall.llm.near_dedup import parities
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_signatures_of_similar_sets_are_hardly_ever_too_far_apart(percent):
+    size, most = chunk_values(percent)
+    n, differ = VALUES // size * size, (1 - percent / 100) * 255 / 256
+    assert sum(math.comb(n, k) * differ**k * (1 - differ) ** (n - k) for k in range(most + 1, n + 1)) < 0.0005
 
 
 def test_bitmaps_differ_in_no_more_bits_than_the_sets():
