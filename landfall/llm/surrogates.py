@@ -4,7 +4,9 @@ Each mention gets a replacement of its own type: the same length and marks,
 digits for digits, letters of the same script and case for letters, a first
 name of the same gender after a title. Replacements follow from a secret key
 and the mention's normal form, so one person or account has one replacement
-in the whole corpus. Should two different mentions get the same replacement,
+in the whole corpus. A name is known by its title; its words are then replaced
+wherever they stand capitalised in the same text. Surnames and first names have
+replacements of their own, so "Mrs Ann Low", "Ann Low" and "Low" stay one person. Should two different mentions get the same replacement,
 or one that is a real mention, they are keyed anew until all are distinct.
 """
 
@@ -22,6 +24,11 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Lady"
 MALE_NAMES = ("Adam", "Boris", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karim", "Leon", "Marco", "Noah", "Oscar", "Paul")
 FEMALE_NAMES = ("Alma", "Berta", "Clara", "Diana", "Elena", "Frida", "Greta", "Helga", "Irene", "Julia", "Karla", "Laura", "Maria", "Nora", "Olga", "Paula")
 
+TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
+NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:[-'’]\p{Lu}\p{L}+)*"
+#: Capitalised words in a row, where names without a title may stand.
+CAPITALISED = rf"(?<![\p{{L}}0-9]){NAME_WORD}(?: {NAME_WORD})*"
+
 #: What counts as a mention, by type. The first that fits at a place is taken.
 MENTIONS = {
     "email": r"[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
@@ -31,7 +38,7 @@ MENTIONS = {
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "number": r"(?<![0-9\p{L}])[0-9](?:[ -]?[0-9]){12,18}(?![0-9\p{L}])|\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
-    "name": rf"\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"\b{TITLE}(?:\p{{Lu}}\. )*{NAME_WORD}(?: (?:\p{{Lu}}\. )*{NAME_WORD})*",
 }
 #: A mention starts where a word could, which rules out most places at once.
 PATTERN = r"(?<![\p{L}0-9])(?:" + "|".join(MENTIONS.values()) + ")"
@@ -78,13 +85,9 @@ def replacement(mention: str, digest: str) -> str:
         + " when x.c rlike '[\\\\p{L}]' then substring('abcdefghijklmnopqrstuvwxyz', " + byte("x.k") + " % 26 + 1, 1) else x.c end"
     )
     octets = f"concat_ws('.', {', '.join(f'1 + {byte(i)} % 254' for i in range(4))})"
-    title = f"regexp_extract({mention}, '^([^ ]+ )', 1)"
-    pick = lambda names: f"element_at(array({', '.join(map(quoted, names))}), {byte('30')} % {len(names)} + 1)"
-    first = f"case when {mention} rlike '^(?:{FEMALE_TITLES})[. ]' then {pick(FEMALE_NAMES)} else {pick(MALE_NAMES)} end"
     surname = f"initcap(translate(substring({digest}, 1, 10), '0123456789', 'aeioulmnrs'))"
-    named = f"concat({title}, if(size(split({mention}, ' ')) > 2, concat({first}, ' '), ''), {surname})"
     return (
-        f"case kind when 'address' then {octets} when 'name' then {named}"
+        f"case kind when 'address' then {octets} when 'name' then {surname}"
         f" when 'key' then {char(letters, 'x.i <= 4 and ' + mention + ' like ' + quoted('AKIA%'))}"
         f" when 'phone' then {char(wide, 'x.i = 2 and ' + mention + ' like ' + quoted('+%'))}"
         f" when 'email' then {char(wide, f'x.i > length({mention}) - locate({quoted(chr(46))}, reverse({mention}))')}"
@@ -95,8 +98,7 @@ def replacement(mention: str, digest: str) -> str:
 def mentions(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``at`` (which mention of the text), ``mention``, ``kind`` and its ``normal`` form."""
     found = documents(docs).select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), 0)).alias("at", "mention"))
-    titles = f"^(?:{MALE_TITLES}|{FEMALE_TITLES})\\.? "
-    bare = F.when(F.col("kind") == "name", F.regexp_replace("mention", titles, "")).otherwise(F.col("mention"))
+    bare = F.when(F.col("kind") == "name", F.substring_index("mention", " ", -1)).otherwise(F.col("mention"))
     normal = F.when(F.col("kind").isin("email", "address", "secret"), F.lower(bare)).otherwise(
         F.lower(F.regexp_replace(bare, r"[^\p{L}\p{N}]", ""))
     )
@@ -115,7 +117,8 @@ def distinct_attempts(found: DataFrame, key: str) -> DataFrame:
         tried = known.withColumn("surrogate", squeezed(F.expr(replacement("mention", digest(key)))))
         first = tried.groupBy("kind", "surrogate").agg(F.min("normal").alias("owner"), F.count("*").alias("n"))
         taken = tried.join(first.where("n > 1"), ["kind", "surrogate"]).where("normal <> owner")
-        real = known.select("kind", squeezed(F.col("mention")).alias("surrogate")).distinct()
+        real = F.when(F.col("kind") == "name", F.col("normal")).otherwise(squeezed(F.col("mention")))
+        real = known.select("kind", real.alias("surrogate")).distinct()
         again = taken.select("kind", "normal").union(tried.join(real, ["kind", "surrogate"], "left_semi").select("kind", "normal"))
         again = settled(again.distinct().withColumn("more", F.lit(1)))
         if again.isEmpty():
@@ -127,6 +130,20 @@ def distinct_attempts(found: DataFrame, key: str) -> DataFrame:
         )
 
 
+def name_words(key: str) -> str:
+    """SQL for the words of a titled name: each in lower case, whether it is a first name, and its surrogate."""
+    words = f"split(regexp_replace(mention, {quoted('^' + TITLE)}, ''), ' ')"
+    pick = lambda names: f"array_remove(array({', '.join(map(quoted, names))}), initcap(w))"
+    names = f"if(mention rlike {quoted(f'^(?:{FEMALE_TITLES})[. ]')}, {pick(FEMALE_NAMES)}, {pick(MALE_NAMES)})"
+    number = f"cast(conv(substring(sha2(concat_ws('|', {quoted(key)}, 'first name', lower(w)), 256), 1, 6), 16, 10) as int)"
+    first = f"element_at({names}, {number} % size({names}) + 1)"
+    first = f"if(w like '%.', concat(left({first}, 1), '.'), {first})"
+    return (
+        f"transform({words}, (w, i) -> struct(lower(w) as word, i + 1 < size({words}) as first,"
+        f" if(i + 1 < size({words}), {first}, surrogate) as new))"
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``n_mentions`` and ``text`` with a surrogate for every mention.
 
@@ -135,14 +152,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     found = settled(mentions(docs))
     keyed = found.join(distinct_attempts(found, key), ["kind", "normal"], "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
-    keyed = keyed.select("doc_id", "at", F.expr(replacement("mention", digest(key))).alias("surrogate")).dropDuplicates(["doc_id", "at"])
-    lists = keyed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("found"))
-    rebuilt = F.expr(
-        f"array_join(transform(split(text, {quoted(PATTERN)}, -1), (part, i) -> concat(part, coalesce(get(found, i).surrogate, ''))), '')"
+    keyed = keyed.select("doc_id", "at", "kind", "mention", F.expr(replacement("mention", digest(key))).alias("surrogate"))
+    keyed = keyed.dropDuplicates(["doc_id", "at"]).withColumn("names", F.expr(f"if(kind = 'name', {name_words(key)}, null)"))
+    named = f"concat(regexp_extract(mention, {quoted('^' + TITLE)}, 0), array_join(names.new, ' '))"
+    keyed = keyed.withColumn("surrogate", F.expr(f"if(kind = 'name', {named}, surrogate)"))
+    lists = keyed.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("found"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+    )
+    # A word that is both a surname and a first name counts as the surname, which comes first.
+    one_each = "filter(names, (x, i) -> x.word not like '%.' and (i = 0 or x.word <> names[i - 1].word))"
+    lists = lists.withColumn("names", F.expr(f"map_from_entries(transform({one_each}, x -> struct(x.word, x.new)))"))
+
+    parts, runs = f"split(text, {quoted(PATTERN)}, -1)", f"regexp_extract_all(part, {quoted(CAPITALISED)}, 0)"
+    renamed = "array_join(transform(split(run, ' '), w -> coalesce(try_element_at(names, lower(w)), w)), ' ')"
+    part = (
+        f"if(size(names) = 0, part, array_join(zip_with(split(part, {quoted(CAPITALISED)}, -1), {runs},"
+        f" (gap, run) -> concat(gap, coalesce({renamed}, ''))), ''))"
     )
+    rebuilt = F.expr(f"array_join(transform({parts}, (part, i) -> concat({part}, coalesce(get(found, i).surrogate, ''))), '')")
+    known = f"size(filter({runs}, run -> exists(split(run, ' '), w -> map_contains_key(names, lower(w)))))"
+    untitled = F.expr(f"if(size(names) = 0, 0, aggregate({parts}, 0, (n, part) -> n + {known}))")
     return documents(docs).join(lists, "doc_id", "left").select(
         "doc_id",
-        F.when(F.col("found").isNull(), 0).otherwise(F.size("found")).alias("n_mentions"),
+        F.when(F.col("found").isNull(), 0).otherwise(F.size("found") + untitled).alias("n_mentions"),
         F.when(F.col("found").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
     )
 

@@ -207,6 +207,23 @@ def test_surrogates_hide_and_stay_consistent(spark):
     assert found[1].text.startswith("Mrs. ") and found[1].text.split(" ")[1] in surrogates.FEMALE_NAMES
 
 
+def test_names_stay_one_person_without_their_title(spark):
+    # All people here are made up.
+    found = by_id(surrogates.replace_personal_data(documents(spark, [
+        (1, "Mrs Ann Low came. Ann Low sat; then Low's dog, low and old, saw Mrs Low."),
+        (2, "Mr John Paul Smith met Mrs Low and Mr. J. O'Brien. Smith left."),
+        (3, "Low tide at Smith Point."),
+    ]), "key"))
+    ann, low = found[1].text.split(" ")[1:3]
+    assert ann in surrogates.FEMALE_NAMES and low != "Low"
+    assert found[1].text == f"Mrs {ann} {low} came. {ann} {low} sat; then {low}'s dog, low and old, saw Mrs {low}."
+    john, paul, smith = found[2].text.split(" ")[1:4]
+    assert {john, paul} <= set(surrogates.MALE_NAMES) and paul != "Paul" and smith != "Smith"
+    assert f" met Mrs {low} and Mr. " in found[2].text and found[2].text.endswith(f". {smith} left.")
+    assert "Brien" not in found[2].text
+    assert [found[i].n_mentions for i in (1, 2, 3)] == [4, 4, 0] and found[3].text == "Low tide at Smith Point."
+
+
 EVERY = {
     "quality": quality.quality_report, "clean": quality.clean_documents, "exact": exact_dedup.drop_copies,
     "near": near_dedup.near_groups, "passages": passages.drop_passages, "strings": byte_repeats.drop_strings,
