@@ -8,7 +8,10 @@ import math
 import os
 from collections import Counter
 
-TABLES = ("landed_files", "user_rows", "txn_rows", "user_history", "txn_store", "column_specs")
+TABLES = (
+    "landed_files", "user_rows", "txn_rows", "other_rows", "user_history", "user_removals", "txn_store", "column_specs",
+    "documents",
+)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
