@@ -68,11 +68,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of ``[^\\x20\\x09-\\x0D]``: start and end bytes, and each row's offsets into them."""
+def words(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of bytes that aren't ``between`` words, by default ``[\\x20\\x09-\\x0D]``:
+    start and end bytes, and each row's offsets into them."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_IS_SPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
