@@ -45,15 +45,14 @@ def classify_files(
     )
 
 
-def sequence_files(files: DataFrame, name: str = "seq") -> DataFrame:
-    """Number files 1, 2, ... in landing order, (landed_at, file_id).
+def sequence_files(files: DataFrame, name: str = "seq", order: Sequence[str] = ("landed_at", "file_id")) -> DataFrame:
+    """Number files 1, 2, ... in landing order.
 
     The listing holds one row per file, metadata that stays small next to
     the lines (a million files is a few megabytes), so one task sorts it.
     Data rows are numbered with :func:`number_rows` instead.
     """
-    order = Window.orderBy("landed_at", "file_id")
-    return files.withColumn(name, F.row_number().over(order).cast("int"))
+    return files.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def routed_files(

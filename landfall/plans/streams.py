@@ -14,12 +14,10 @@ from landfall.plans.loading import Warehouse, load_files
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
 from landfall.sources.batch_table import BatchTable
-from landfall.sources.csv_files import rows_tables, scan_csv_folder
 from landfall.sources.tables import new_run_folder, read_lines
 from landfall.streaming.landing import (
     LISTING_SCHEMA,
     checkpoint_folder,
-    landing_folder_stream,
     listing_table_stream,
     run_stream,
 )
@@ -118,34 +116,3 @@ WITH {INPUTS_SQL}
 SELECT file_id, file_name, landed_at, CAST(row_number() OVER (ORDER BY landed_at, file_id) AS INTEGER) AS seq
 FROM files WHERE handled
 """
-
-
-def watch_landing_folder(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouse_root: str,
-    users_base: DataFrame | None = None,
-    facts_base: DataFrame | None = None,
-    archive_dir: str | None = None,
-) -> Warehouse:
-    """Load every CSV file that arrives directly in ``landing_dir`` into the
-    warehouse under ``warehouse_root``, one file per micro-batch in
-    modification-time order, and archive each file once its batch has
-    committed. Progress lives under ``warehouse_root``, so running this
-    again resumes where the last run stopped."""
-    wh = Warehouse(spark, warehouse_root, users_base=users_base, facts_base=facts_base)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        arrived = batch.select("path", "file_id").collect()
-        if not arrived:
-            return
-        headers, lines = scan_csv_folder(spark, [r["path"] for r in arrived])
-        listing = batch.join(headers.select("path", F.array_join("header", ",", "").alias("_h")), "path", "left")
-        listing = listing.withColumn("header", F.col("_h")).drop("_h")
-        user_rows, txn_rows = rows_tables(lines, listing)
-        files = classify_files(listing.drop("path"), LANDING_FOLDER)
-        load_files(wh, files, user_rows, txn_rows)
-
-    stream = landing_folder_stream(spark, landing_dir, archive_dir=archive_dir, logical_root=LANDING_FOLDER)
-    run_stream(stream, handle, checkpoint_folder(warehouse_root, "folder"))
-    return wh

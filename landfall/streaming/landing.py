@@ -1,17 +1,12 @@
-"""File arrivals as a stream, and the stream runner.
+"""File arrivals as a stream, and the stream runners.
 
-Two sources produce the same listing columns (``file_id``, ``file_name``,
-``folder``, ``landed_at``, ``size_bytes``, ``header``):
+:func:`listing_table_stream` reads a ``landed_files`` listing table as a
+stream, for landing areas whose files are catalogued by another system. Real
+folders have a source of their own in :mod:`landfall.sources.landing_folder`.
 
-* :func:`listing_table_stream` reads a ``landed_files`` listing table as a
-  stream, for landing areas whose files are catalogued by another system;
-* :func:`landing_folder_stream` watches a real folder with the ``binaryFile``
-  source, reading only paths and metadata, never contents. Spark's file
-  source lists only the folder itself and can archive or delete each file
-  once its batch has committed (``cleanSource``).
-
-:func:`run_stream` drives a ``foreachBatch`` handler until everything that
-has arrived is processed, keeping source progress in a checkpoint folder.
+:func:`run_stream` and :func:`run_until_idle` drive a ``foreachBatch`` handler
+until everything that has arrived is processed, keeping source progress in a
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.sources.csv_files import file_id_of
-
 LISTING_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -40,17 +33,6 @@ LISTING_SCHEMA = T.StructType(
 # Spark's file streams leave out files this much older than the newest one.
 ANY_AGE = "36500d"
 
-# Columns of Spark's binaryFile source; only path and metadata are selected.
-BINARY_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-
-
 def listing_table_stream(spark: SparkSession, folder: str, name: str = "landed_files") -> DataFrame:
     """The ``<folder>/<name>.parquet`` listing read as a stream. As a folder
     of Parquet files it may grow: rows of files added later follow on the next
@@ -60,47 +42,6 @@ def listing_table_stream(spark: SparkSession, folder: str, name: str = "landed_f
     return spark.readStream.schema(LISTING_SCHEMA).option("maxFileAge", ANY_AGE).parquet(path)
 
 
-def landing_folder_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    suffix: str = ".csv",
-    archive_dir: str | None = None,
-    delete_handled: bool = False,
-    logical_root: str = "/landing/imports",
-) -> DataFrame:
-    """Files arriving directly in ``landing_dir`` whose name ends with
-    ``suffix``, one file per micro-batch in modification-time order.
-
-    With ``archive_dir`` each file is moved there after its batch commits;
-    with ``delete_handled`` it is deleted instead. Other files and subfolders
-    are left in place. Files are recorded under the folder name
-    ``logical_root``.
-    """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "false")
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", ANY_AGE)
-    )
-    if delete_handled:
-        reader = reader.option("cleanSource", "delete")
-    elif archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    files = reader.load(landing_dir).select("path", "modificationTime", "length")
-    name = F.element_at(F.split("path", "/"), -1)
-    return files.select(
-        file_id_of(F.col("path"), F.col("modificationTime"), F.col("length")).alias("file_id"),
-        name.alias("file_name"),
-        F.lit(logical_root).alias("folder"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("length").alias("size_bytes"),
-        F.lit(None).cast("string").alias("header"),
-        F.col("path"),
-    )
-
-
 def run_stream(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -119,5 +60,15 @@ def run_stream(
         raise query.exception()
 
 
+def run_until_idle(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Like :func:`run_stream`, for sources that hand out their rows over
+    several micro-batches: goes on until one finds nothing new."""
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def checkpoint_folder(root: str, name: str) -> str:
     return os.path.join(root, "_checkpoints", name)
