@@ -4,6 +4,8 @@ reading, checking and exporting the stored history."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ from landfall.functions import email_hash_key, rows_to_json
 from landfall.operators.cleaning import latest_line_per_email, valid_users
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
 from landfall.operators import scd2
-from landfall.operators.scd2 import DIM_COLUMNS, DIM_SCHEMA
+from landfall.operators.scd2 import DIM_COLUMNS
 from landfall.plans.common import DEFAULT_AS_OF, HASH_KEY_SQL, INPUTS_SQL, conformed_users, ts, users_files
 from landfall.plans.loading import load_folder_tables
-from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder, read_table
+from landfall.sources.versioned_table import VersionedTable
+
+log = logging.getLogger("landfall.users")
 
 # Moment at which users_as_of reconstructs the dimension by default.
 DEFAULT_VALID_AT = "2023-09-01 00:00:00"
@@ -187,12 +191,10 @@ def find_superseded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purge_superseded(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the dimension without superseded current rows (as a tombstone
-    batch over the stored table) and return it."""
-    hist = history(spark, folder)
-    store = BatchTable(spark, new_run_folder(spark, "users-purge"), ["id"], DIM_SCHEMA, base=hist)
-    store.write(scd2.find_superseded(hist).join(hist, ["id", "user_id", "version_number"]), 1, deleted=True)
-    return store.resolved()
+    """Put the dimension without superseded current rows in place of the
+    stored one and return it."""
+    table = VersionedTable(spark, new_run_folder(spark, "users-purge"), base=history(spark, folder))
+    return table.replace(scd2.purge_superseded(table.read()))
 
 
 INTEGRITY_RULES = (
@@ -253,13 +255,16 @@ class HistoryIntegrityError(Exception):
 
 def check_history_integrity(spark: SparkSession, folder: str, fail_on_problems: bool = False) -> DataFrame:
     """Write the list of users whose stored history breaks a rule and return
-    it. With ``fail_on_problems`` the check raises after writing the report
-    when any user is listed."""
+    it. If any user is listed, the check is logged as failed with the report's
+    place; with ``fail_on_problems`` it also raises."""
     out = new_run_folder(spark, "history-integrity")
     history_problems(history(spark, folder)).write.mode("overwrite").parquet(out)
     report = spark.read.parquet(out)
-    if fail_on_problems and not report.isEmpty():
-        raise HistoryIntegrityError(f"users dimension breaks integrity rules; report at {out}")
+    if not report.isEmpty():
+        failure = f"users dimension breaks integrity rules; report at {out}"
+        log.error(failure)
+        if fail_on_problems:
+            raise HistoryIntegrityError(failure)
     return report
 
 
