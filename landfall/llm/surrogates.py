@@ -21,10 +21,16 @@ from landfall.sources.tables import read_table
 
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Sir"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Lady"
+NEUTRAL_TITLES = "Dr|Prof|Doctor|Professor|Mx"
+#: Offices that follow a title in place of a name.
+OFFICES = "President|Speaker|Chairman|Chairwoman|Chair|Mayor|Minister|Secretary|Ambassador|Justice"
 MALE_NAMES = ("Adam", "Boris", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karim", "Leon", "Marco", "Noah", "Oscar", "Paul")
 FEMALE_NAMES = ("Alma", "Berta", "Clara", "Diana", "Elena", "Frida", "Greta", "Helga", "Irene", "Julia", "Karla", "Laura", "Maria", "Nora", "Olga", "Paula")
+NEUTRAL_NAMES = ("Alex", "Andrea", "Charlie", "Dominique", "Jamie", "Jordan", "Kim", "Lou", "Morgan", "Nicola", "Noor", "Robin", "Sam", "Sascha", "Taylor", "Toni")
+#: First names by the gender that a title tells.
+FIRST_NAMES = {"male": MALE_NAMES, "female": FEMALE_NAMES, "neutral": NEUTRAL_NAMES}
 
-TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
+TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{NEUTRAL_TITLES})\.? (?!(?:{OFFICES})\b)"
 NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:[-'’]\p{Lu}\p{L}+)*"
 #: Capitalised words in a row, where names without a title may stand.
 CAPITALISED = rf"(?<![\p{{L}}0-9]){NAME_WORD}(?: {NAME_WORD})*"
@@ -36,13 +42,24 @@ MENTIONS = {
     "key": r"\bAKIA[0-9A-Z]{16}\b|\b(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}\b",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    "phone": r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "long address": r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}(?![0-9A-Za-z:])",
+    "phone": (
+        r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+        r"|0[0-9](?:[ .-][0-9]{2}){4}(?![0-9])|0[0-9]{1,4}[ /-][0-9]{5,8}(?![0-9])"
+    ),
     "number": r"(?<![0-9\p{L}])[0-9](?:[ -]?[0-9]){12,18}(?![0-9\p{L}])|\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
     "name": rf"\b{TITLE}(?:\p{{Lu}}\. )*{NAME_WORD}(?: (?:\p{{Lu}}\. )*{NAME_WORD})*",
 }
 #: A mention starts where a word could, which rules out most places at once.
 PATTERN = r"(?<![\p{L}0-9])(?:" + "|".join(MENTIONS.values()) + ")"
 
+#: What the sixteen digits of a digest become in made-up names, and how these end by gender.
+SCRIPTS = {
+    "Cyrillic": ("аеиоулмнрсбвгдкт", {"female": "а", "male": "н", "neutral": "е"}),
+    "Greek": ("αειουλμνρσβγδκπτ", {"female": "α", "male": "ν", "neutral": "ε"}),
+    "Latin": ("aeioulmnrsabcdef", {"female": "a", "male": "n", "neutral": "e"}),
+}
+
 ALPHABETS = (
     "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзиклмнопрстуфхцчшэюя",
     "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
@@ -85,10 +102,23 @@ def replacement(mention: str, digest: str) -> str:
         + " when x.c rlike '[\\\\p{L}]' then substring('abcdefghijklmnopqrstuvwxyz', " + byte("x.k") + " % 26 + 1, 1) else x.c end"
     )
     octets = f"concat_ws('.', {', '.join(f'1 + {byte(i)} % 254' for i in range(4))})"
-    surname = f"initcap(translate(substring({digest}, 1, 10), '0123456789', 'aeioulmnrs'))"
+    in_script = lambda made: "case " + " ".join(
+        f"when {mention} rlike {quoted(f'[{chr(92)}p{{Is{script}}}]')} then {made(*SCRIPTS[script])}" for script in SCRIPTS
+    ) + f" else {made(*SCRIPTS['Latin'])} end"
+    spelled = lambda letters, size: f"translate(substring({digest}, 1, {size}), '0123456789abcdef', '{letters}')"
+    surname = in_script(lambda letters, _: f"initcap({spelled(letters, 10)})")
+
+    def first_name(gender: str) -> str:
+        """One of the common names, or a made-up one if that is taken or in another script."""
+        names = f"array_remove(array({', '.join(map(quoted, FIRST_NAMES[gender]))}), initcap({mention}))"
+        known = f"element_at({names}, {byte('0')} % size({names}) + 1)"
+        made = in_script(lambda letters, ends: f"concat(initcap({spelled(letters, 8)}), '{ends[gender]}')")
+        common = f"attempt = 0 and {mention} rlike {quoted(r'^[{}IsLatin{}]'.format(chr(92) + 'p{', '}'))}"
+        return f"when '{gender}' then if({common}, {known}, {made})"
+
     return (
-        f"case kind when 'address' then {octets} when 'name' then {surname}"
-        f" when 'key' then {char(letters, 'x.i <= 4 and ' + mention + ' like ' + quoted('AKIA%'))}"
+        f"case kind when 'address' then {octets} when 'name' then {surname} {' '.join(map(first_name, FIRST_NAMES))}"
+        f" when 'long address' then {char(letters)} when 'key' then {char(letters, 'x.i <= 4 and ' + mention + ' like ' + quoted('AKIA%'))}"
         f" when 'phone' then {char(wide, 'x.i = 2 and ' + mention + ' like ' + quoted('+%'))}"
         f" when 'email' then {char(wide, f'x.i > length({mention}) - locate({quoted(chr(46))}, reverse({mention}))')}"
         f" else {char(wide)} end"
@@ -99,12 +129,21 @@ def mentions(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``at`` (which mention of the text), ``mention``, ``kind`` and its ``normal`` form."""
     found = documents(docs).select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), 0)).alias("at", "mention"))
     bare = F.when(F.col("kind") == "name", F.substring_index("mention", " ", -1)).otherwise(F.col("mention"))
-    normal = F.when(F.col("kind").isin("email", "address", "secret"), F.lower(bare)).otherwise(
+    normal = F.when(F.col("kind").isin("email", "address", "long address", "secret"), F.lower(bare)).otherwise(
         F.lower(F.regexp_replace(bare, r"[^\p{L}\p{N}]", ""))
     )
     return found.withColumn("kind", F.expr(kind_of("mention"))).withColumn("normal", normal)
 
 
+def first_names(found: DataFrame) -> DataFrame:
+    """The first names of titled mentions as mentions of their own, by gender; ``place`` is theirs in the name."""
+    names = found.where("kind = 'name'").withColumn("words", F.expr(f"split(regexp_replace(mention, {quoted('^' + TITLE)}, ''), ' ')"))
+    titled = lambda titles: F.col("mention").rlike(f"^(?:{titles})[. ]")
+    gender = F.when(titled(FEMALE_TITLES), "female").when(titled(MALE_TITLES), "male").otherwise("neutral")
+    firsts = names.select("doc_id", "at", gender.alias("kind"), F.posexplode(F.expr("slice(words, 1, size(words) - 1)")).alias("place", "mention"))
+    return firsts.withColumn("normal", F.lower("mention"))
+
+
 def digest(key: str) -> str:
     return f"sha2(concat_ws('|', {quoted(key)}, kind, normal, attempt), 256)"
 
@@ -118,7 +157,8 @@ def distinct_attempts(found: DataFrame, key: str) -> DataFrame:
         first = tried.groupBy("kind", "surrogate").agg(F.min("normal").alias("owner"), F.count("*").alias("n"))
         taken = tried.join(first.where("n > 1"), ["kind", "surrogate"]).where("normal <> owner")
         real = F.when(F.col("kind") == "name", F.col("normal")).otherwise(squeezed(F.col("mention")))
-        real = known.select("kind", real.alias("surrogate")).distinct()
+        # First names are few, and the real ones are replaced themselves.
+        real = known.where(~F.col("kind").isin(*FIRST_NAMES)).select("kind", real.alias("surrogate")).distinct()
         again = taken.select("kind", "normal").union(tried.join(real, ["kind", "surrogate"], "left_semi").select("kind", "normal"))
         again = settled(again.distinct().withColumn("more", F.lit(1)))
         if again.isEmpty():
@@ -130,20 +170,6 @@ def distinct_attempts(found: DataFrame, key: str) -> DataFrame:
         )
 
 
-def name_words(key: str) -> str:
-    """SQL for the words of a titled name: each in lower case, whether it is a first name, and its surrogate."""
-    words = f"split(regexp_replace(mention, {quoted('^' + TITLE)}, ''), ' ')"
-    pick = lambda names: f"array_remove(array({', '.join(map(quoted, names))}), initcap(w))"
-    names = f"if(mention rlike {quoted(f'^(?:{FEMALE_TITLES})[. ]')}, {pick(FEMALE_NAMES)}, {pick(MALE_NAMES)})"
-    number = f"cast(conv(substring(sha2(concat_ws('|', {quoted(key)}, 'first name', lower(w)), 256), 1, 6), 16, 10) as int)"
-    first = f"element_at({names}, {number} % size({names}) + 1)"
-    first = f"if(w like '%.', concat(left({first}, 1), '.'), {first})"
-    return (
-        f"transform({words}, (w, i) -> struct(lower(w) as word, i + 1 < size({words}) as first,"
-        f" if(i + 1 < size({words}), {first}, surrogate) as new))"
-    )
-
-
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``n_mentions`` and ``text`` with a surrogate for every mention.
 
@@ -151,9 +177,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     that repeat a ``doc_id`` should repeat its text.
     """
     found = settled(mentions(docs))
-    keyed = found.join(distinct_attempts(found, key), ["kind", "normal"], "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
-    keyed = keyed.select("doc_id", "at", "kind", "mention", F.expr(replacement("mention", digest(key))).alias("surrogate"))
-    keyed = keyed.dropDuplicates(["doc_id", "at"]).withColumn("names", F.expr(f"if(kind = 'name', {name_words(key)}, null)"))
+    columns = ["doc_id", "at", "kind", "mention", "normal"]
+    firsts = first_names(found)
+    # Initials stand for many names, so only whole words are kept apart.
+    attempts = settled(distinct_attempts(found.select(columns).union(firsts.where("mention not like '%.'").select(columns)), key))
+
+    def replaced(rows: DataFrame) -> DataFrame:
+        rows = rows.join(attempts, ["kind", "normal"], "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
+        return rows.withColumn("surrogate", F.expr(replacement("mention", digest(key))))
+
+    new = F.when(F.col("mention").endswith("."), F.concat(F.substring("surrogate", 1, 1), F.lit("."))).otherwise(F.col("surrogate"))
+    word = F.struct("place", F.col("normal").alias("word"), F.lit(True).alias("first"), new.alias("new"))
+    firsts = replaced(firsts).groupBy("doc_id", "at").agg(F.array_sort(F.collect_set(word)).alias("firsts"))
+    keyed = replaced(found).dropDuplicates(["doc_id", "at"]).join(firsts, ["doc_id", "at"], "left")
+    surname = "array(struct(lower(substring_index(mention, ' ', -1)) as word, false as first, surrogate as new))"
+    before = "transform(coalesce(firsts, array()), x -> struct(x.word as word, x.first as first, x.new as new))"
+    keyed = keyed.withColumn("names", F.expr(f"if(kind = 'name', concat({before}, {surname}), null)"))
     named = f"concat(regexp_extract(mention, {quoted('^' + TITLE)}, 0), array_join(names.new, ' '))"
     keyed = keyed.withColumn("surrogate", F.expr(f"if(kind = 'name', {named}, surrogate)"))
     lists = keyed.groupBy("doc_id").agg(

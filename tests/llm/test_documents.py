@@ -235,3 +235,21 @@ EVERY = {
 def test_empty_tables_and_repeated_rows(spark, name):
     assert EVERY[name](spark.createDataFrame([], SCHEMA)).count() == 0
     assert EVERY[name](documents(spark, [(1, "a b c"), (1, "a b c"), (2, None)])).count() >= 0
+
+
+def test_people_and_scripts_stay_distinct(spark):
+    # All people, numbers and addresses here are made up.
+    women = "Ada Bea Cleo Dora Edith Fay Gwen Hope Ines Jane Kate Lena Mia Nell Oda Pia Rita Sara Tess Uma".split()
+    texts = [(i, f"Mrs {name} Low called.") for i, name in enumerate(women)]
+    texts += [
+        (100, "Mr Иванов and Frau Анна Иванова met Herr Παπάς."), (101, "Mr President spoke. The President left."),
+        (102, "Dr. Jane Roe has 030 1234567 and 06 12 34 56 78, at 2001:db8::8a2e:370:7334 since 12:30:45."),
+    ]
+    found = {i: r.text for i, r in by_id(surrogates.replace_personal_data(documents(spark, texts), "key")).items()}
+    people = {found[i].removesuffix(" called.") for i in range(len(women))}
+    assert len(people) == len(women) and len({p.split(" ")[2] for p in people}) == 1
+    assert re.fullmatch("Mr [А-Я][а-я]+ and Frau [А-Я][а-я]+ [А-Я][а-я]+ met Herr [Α-Ω][α-ω]+.", found[100])
+    assert "Иванов" not in found[100] and found[101] == texts[-2][1]
+    pattern = r"Dr\. \w+ \w+ has \d{3} \d{7} and \d\d \d\d \d\d \d\d \d\d, at [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:\d{3}:\d{4} since 12:30:45\."
+    assert re.fullmatch(pattern, found[102])
+    assert not any(real in found[102] for real in ("Jane", "Roe", "1234567", "12 34 56 78", "8a2e"))
