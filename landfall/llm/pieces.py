@@ -26,6 +26,8 @@ SPACE = "▁"
 LETTER, MARK = "[A-Za-zÀ-ɏ]", '[.,!?;:|"]'
 #: Words in use that a task remembers, and as many from before.
 REMEMBERED = 180_000
+#: Longer keys, such as whole lines in scripts without spaces, seldom return and are not remembered.
+LONGEST_REMEMBERED = 48
 
 
 class Remembered(dict):
@@ -35,6 +37,8 @@ class Remembered(dict):
         self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self.compute(key)
         if len(self) >= self.most:
             self.older = dict(self)
             self.clear()

@@ -253,3 +253,13 @@ def test_people_and_scripts_stay_distinct(spark):
     pattern = r"Dr\. \w+ \w+ has \d{3} \d{7} and \d\d \d\d \d\d \d\d \d\d, at [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:\d{3}:\d{4} since 12:30:45\."
     assert re.fullmatch(pattern, found[102])
     assert not any(real in found[102] for real in ("Jane", "Roe", "1234567", "12 34 56 78", "8a2e"))
+
+
+def test_long_words_are_not_remembered():
+    import os
+
+    coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    lines = ["".join(chr(0x4E00 + (i * 37 + j * 11) % 9000) for j in range(200)) for i in range(300)]
+    for line in lines:
+        assert coder.decode(coder.encode(line)) == coder.model.decode(coder.model.encode(line, add_eos=True))
+    assert sum(map(len, coder.word_ids)) < 10_000 > sum(map(len, coder.word_forms))
