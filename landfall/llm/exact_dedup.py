@@ -23,10 +23,15 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")
 
 
-def shared(df: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key another row has too; counts combine before any shuffle."""
-    several = df.groupBy(*keys).count().where("count > 1").drop("count")
-    return df.join(several, list(keys), "left_semi")
+def shared_length(sizes: DataFrame) -> DataFrame:
+    """The rows whose text is as long as another one.
+
+    The lengths that one text alone has are sent to all tasks, so no row moves
+    by its length. Texts of so many different lengths take at least half the
+    square of their number in characters: 100 TB hold at most 14 million.
+    """
+    alone = sizes.groupBy("length").count().where("count = 1").select("length")
+    return sizes.join(F.broadcast(alone), "length", "left_anti")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -43,10 +48,14 @@ def copy_groups(docs: DataFrame) -> DataFrame:
             F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix"),
         )
     )
-    left = shared(shared(sizes, "length"), "length", "prefix").select("doc_id").distinct()
+    alike = shared_length(sizes)
+    # Both tables of keys are settled before their joins: Spark can then split a
+    # key that very many copies share over several tasks.
+    several = settled(alike.groupBy("length", "prefix").count().where("count > 1").drop("count"))
+    left = alike.join(several, ["length", "prefix"], "left_semi").select("doc_id").distinct()
     hashed = settled(texts.join(left, "doc_id", "left_semi").select("doc_id", F.sha2("text", 256).alias("full")))
     groups = hashed.groupBy("full").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return hashed.join(groups.where("group_size > 1"), "full").select("doc_id", "keep_id", "group_size")
+    return hashed.join(settled(groups.where("group_size > 1")), "full").select("doc_id", "keep_id", "group_size")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -113,6 +113,15 @@ def cut_spans(texts: DataFrame, spans: DataFrame, anchors: Anchors, length: int,
     return texts.join(wanted, "doc_id").mapInArrow(cut, SPANS)
 
 
+def several(rows: DataFrame) -> DataFrame:
+    """The names that more than one row has.
+
+    They are stored, as Spark splits a frequent key over several tasks only
+    where both sides of a join come straight from a table.
+    """
+    return stored(rows.groupBy("name").count().where("count > 1").select("name"))
+
+
 def repeated_windows(
     texts: DataFrame, anchors: Anchors, length: int, reach: int, step: int, keep_first: bool
 ) -> DataFrame:
@@ -124,17 +133,16 @@ def repeated_windows(
     found, ranges = find_spans(texts, anchors, length, reach), []
     for shorter in (step, 1, None):
         found = stored(found)
-        names = found.groupBy("name").count().where("count > 1").select("name")
-        spans = stored(found.join(names, "name", "left_semi"))
+        spans = stored(found.join(several(found), "name", "left_semi"))
         one = F.min(F.struct("doc_id", "first", "n", "place")).alias("one")
-        groups = spans.groupBy("name", "span").agg(one, F.count("*").alias("copies"))
+        groups = stored(spans.groupBy("name", "span").agg(one, F.count("*").alias("copies")))
         copied = spans.join(groups.where("copies > 1"), ["name", "span"])
         if keep_first:
             copied = copied.where("doc_id <> one.doc_id or first <> one.first")
         ranges.append(copied.select("doc_id", "first", "n"))
         if shorter:
-            edges = groups.groupBy("name").count().where("count > 1").select("name")
-            found = cut_spans(texts, groups.join(edges, "name", "left_semi").select("one.*"), anchors, length, shorter)
+            edges = groups.join(several(groups), "name", "left_semi").select("one.*")
+            found = cut_spans(texts, edges, anchors, length, shorter)
     return ranges[0].union(ranges[1]).union(ranges[2])
 
 
