@@ -22,11 +22,11 @@ TXN_VALUES = ("user_id", "amount", "transaction_date")
 _LINEAGE = ("file_id", "line_no", "seq", "batch_id", "file_name", "landed_at")
 
 
-def conform_users(bound: DataFrame, contract: TableContract = USERS) -> DataFrame:
+def conform_users(bound: DataFrame, contract: TableContract = USERS, also: tuple[str, ...] = ()) -> DataFrame:
     """Users lines typed for the dimension, with ``missing`` listing the
     required input columns that are NULL. The raw ``user_id`` is dropped:
-    the key is derived from the email."""
-    keep = [c for c in _LINEAGE if c in bound.columns]
+    the key is derived from the email. Columns named in ``also`` stay."""
+    keep = [c for c in (*_LINEAGE, *also) if c in bound.columns]
     typed = conform(bound, contract, keep=keep)
     return typed.withColumn("missing", missing_values(contract))
 

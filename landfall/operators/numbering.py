@@ -21,6 +21,19 @@ def hex_prefix_bucket(col: str, length: int = 3) -> Column:
     return F.substring(F.col(col), 1, length)
 
 
+def _rows_before(sizes: DataFrame, per: Sequence[str], bcols: Sequence[str]) -> DataFrame:
+    """``_offset``: the rows of all lower buckets. With several bucket columns,
+    sizes are summed for each value of the first one, then within each, so
+    one task never holds all buckets."""
+    first, *rest = bcols
+    if not rest:
+        before = Window.partitionBy(*per).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+        return sizes.select(*per, first, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    totals = _rows_before(sizes.groupBy(*per, first).agg(F.sum("_size").alias("_size")), per, [first])
+    inner = _rows_before(sizes, [*per, first], rest).withColumnRenamed("_offset", "_inner")
+    return inner.join(totals, [*per, first]).withColumn("_offset", F.col("_offset") + F.col("_inner")).drop("_inner")
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -51,8 +64,7 @@ def number_rows(
     # Sizes come from the ranked rows themselves, so the input is shuffled
     # once; both uses read the same exchange.
     sizes = ranked.groupBy(*per, *bcols).agg(F.count_if("_numbered").alias("_size"))
-    before = Window.partitionBy(*per).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*per, *bcols, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    offsets = _rows_before(sizes, per, bcols)
     start_col = start if isinstance(start, Column) else F.lit(start)
     number = F.when(F.col("_numbered"), start_col + F.col("_offset") + F.col("_rank") - 1)
     return (

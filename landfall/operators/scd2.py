@@ -249,30 +249,29 @@ def users_as_of(history: DataFrame, t: Column) -> DataFrame:
     return history.filter(valid).groupBy("user_id").agg(row.alias("r")).select("user_id", "r.*")
 
 
-def purge_after(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """Tombstone rows (the dimension's columns) for the current rows of
-    ``before`` that are superseded once ``changes`` (from
-    :func:`apply_user_steps`) are applied.
-
-    Only current rows can be superseded, and opened versions always outrank
-    a user's stored ones, so this looks only at stored current rows that the
-    changes do not close, next to the versions the changes open: one shuffle
-    of current rows by user_id, never a pass over the whole history.
+def purge_after(before: DataFrame, changes: DataFrame, whole: bool = True) -> DataFrame:
+    """The current rows of ``before`` that are superseded once ``changes``
+    (from :func:`apply_user_steps`) are applied, with ``superseded_by``: the
+    first step after which they are, 0 if they were before any.
+
+    Only current rows can be superseded, and rows that the changes close are
+    not. Where ``before`` holds no superseded row yet, as after an earlier
+    purge, pass ``whole=False``: then only users with a new version are read.
     """
-    closed = changes.filter(F.col("kind") == "close").select("id").distinct()
-    live = before.filter(F.col("is_current")).join(closed, "id", "left_anti").select(
-        *DIM_COLUMNS, F.lit(True).alias("_stored")
-    )
-    opened = changes.filter(F.col("kind") != "close").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in DIM_SCHEMA.fields if f.name not in ("user_id", "version_number")],
-        "user_id",
-        "version_number",
-        F.lit(False).alias("_stored"),
+    current = before.filter(F.col("is_current"))
+    opened = changes.filter(F.col("kind") != "close")
+    if not whole:
+        current = current.join(opened.select("user_id").distinct(), "user_id", "left_semi")
+    stored = current.select(F.struct(*DIM_COLUMNS).alias("row"), "user_id", "version_number", F.lit(0).alias("step"))
+    newer = opened.select(
+        F.lit(None).cast(stored.schema["row"].dataType).alias("row"), "user_id", "version_number", F.col("batch_id").alias("step")
     )
-    latest = F.max("version_number").over(Window.partitionBy("user_id"))
-    return (
-        live.unionByName(opened)
-        .withColumn("_latest", latest)
-        .filter(F.col("_stored") & (F.col("version_number") < F.col("_latest")))
-        .select(*DIM_COLUMNS)
+    higher = Window.partitionBy("user_id").orderBy("version_number").rangeBetween(1, Window.unboundedFollowing)
+    superseded = (
+        stored.unionByName(newer)
+        .withColumn("superseded_by", F.min("step").over(higher))
+        .filter(F.col("row").isNotNull() & F.col("superseded_by").isNotNull())
+        .select("row.*", "superseded_by")
     )
+    closed = changes.filter(F.col("kind") == "close").select("id").distinct()
+    return superseded.join(closed, "id", "left_anti").select(*DIM_COLUMNS, "superseded_by")

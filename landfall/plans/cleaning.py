@@ -15,6 +15,7 @@ from landfall.operators.cleaning import (
     transaction_rejects,
     valid_users,
 )
+from landfall.operators.cleaning import conform_users as typed_users
 from landfall.operators.facts import stamp_audit as stamp
 from landfall.plans.common import (
     DEFAULT_AS_OF,
@@ -74,13 +75,10 @@ def _write_rejects(spark: SparkSession, rejects: DataFrame, table: str) -> DataF
 
 
 def user_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    lines = user_lines(spark, folder).select(
-        "file_id", "line_no", "name", "email", F.col("date_of_birth").alias("raw_date_of_birth")
+    lines = user_lines(spark, folder).withColumn("raw_date_of_birth", F.col("date_of_birth"))
+    return typed_users(lines, also=("raw_date_of_birth",)).filter(F.size("missing") > 0).select(
+        "file_id", "line_no", "name", "email", "raw_date_of_birth", F.col("missing").alias("reasons")
     )
-    missing = conformed_users(spark, folder).filter(F.size("missing") > 0).select(
-        "file_id", "line_no", F.col("missing").alias("reasons")
-    )
-    return lines.join(missing, ["file_id", "line_no"])
 
 
 def reject_users(spark: SparkSession, folder: str) -> DataFrame:
