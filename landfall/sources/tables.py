@@ -67,3 +67,13 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under :func:`work_root` for one run."""
     root = work_root(spark)
     return f"{root.rstrip('/')}/landfall/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a table in the shared work folder, and read that.
+
+    It stays there until the folder is emptied.
+    """
+    path = new_run_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -10,7 +10,7 @@ from collections import Counter
 
 TABLES = (
     "landed_files", "user_rows", "txn_rows", "other_rows", "user_history", "user_removals", "txn_store", "column_specs",
-    "documents",
+    "documents", "orders",
 )
 
 
