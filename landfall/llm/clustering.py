@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.tables import settled, stored
-from landfall.sources.tables import read_table
+from landfall.llm.tables import settled
+from landfall.sources.tables import read_table, stored
 
 #: Components beyond this would overflow a squared distance of 64 bits.
 LARGEST = 1 << 26

@@ -29,12 +29,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.components import components
-from landfall.llm.tables import settled, stored
+from landfall.llm.tables import settled
 from landfall.llm.text_arrays import (
     LOWER_ASCII, documents, joined, mixed, per_row, span_hashes, text_blocks, window_hashes, window_rows, words,
 )
-from landfall.sources.tables import read_table
+from landfall.operators.components import components
+from landfall.sources.tables import read_table, stored
 
 SHINGLE_WORDS = 5
 VALUES = 128
@@ -173,7 +173,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = settled(confirmed(met.where("one <> hub").select(F.col("one").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
 
     # Documents that met under a key but are not yet in one component.
-    labels = components(links).withColumnRenamed("doc_id", "one")
+    labels = components(links).withColumnRenamed("id", "one")
     apart = met.where("n > 2").join(labels, "one", "left").withColumn("label", F.coalesce("label", "one"))
     split = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = apart.where("one <> hub").join(split.select("key"), "key", "left_semi")
@@ -194,7 +194,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         ),
     )
     more = confirmed(pairs.selectExpr("x.one as a", "y.one as b"), sets, percent)
-    labels = components(links.union(more)).withColumnRenamed("doc_id", "one")
+    labels = components(links.union(more)).withColumnRenamed("id", "one")
     named = classes.join(labels, "one", "left").select("set_a", "set_b", "n_shingles", F.coalesce("label", "one").alias("component_id"))
     return sketched.join(named, ["set_a", "set_b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.sources.tables import new_run_folder, work_root
+from landfall.sources.tables import work_root
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -18,16 +18,6 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Like :func:`settled`, as a compressed table of its own, for many rows.
-
-    It stays in the shared folder until the folder is emptied.
-    """
-    path = new_run_folder(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def running_total(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows before this one in ``order``.
 
