@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from landfall.operators import scd2
 
@@ -66,3 +67,16 @@ def test_superseded_rows_and_purge(spark):
     purged = scd2.purge_superseded(hist)
     assert sorted(r["id"] for r in purged.collect()) == [2, 3, 4]
     assert sorted(r["id"] for r in scd2.purge_superseded(purged).collect()) == [2, 3, 4]
+
+
+def test_rows_are_purged_with_the_step_that_supersedes_them(spark):
+    start, born = dt.datetime(2024, 1, 1), dt.date(1990, 1, 1)
+    row = lambda i, user, version: (i, user, "n", f"{i}@x", born, start, None, True, version)
+    before = spark.createDataFrame([row(1, "u", 1), row(2, "u", 2), row(3, "v", 1), row(4, "w", 1), row(5, "w", 2)], scd2.DIM_SCHEMA)
+    changes = spark.createDataFrame(
+        [(*row(6, "u", 3), 4, "next"), (*row(7, "v", 2), 5, "next"), (*row(3, "v", 1), 5, "close")],
+        StructType(scd2.DIM_SCHEMA.fields + [StructField("batch_id", IntegerType()), StructField("kind", StringType())]),
+    )
+    purged = lambda **how: sorted(map(tuple, scd2.purge_after(before, changes, **how).select("id", "superseded_by").collect()))
+    assert purged() == [(1, 0), (2, 4), (4, 0)]
+    assert purged(whole=False) == [(1, 0), (2, 4)]
