@@ -45,7 +45,7 @@ def stream_new_files(spark: SparkSession, folder: str, root: str | None = None)
     return emitted.resolved()
 
 
-def _stream_load(spark: SparkSession, folder: str, root: str, tables: tuple[str, ...], stage: bool,
+def stream_load(spark: SparkSession, folder: str, root: str, tables: tuple[str, ...], stage: bool,
                  fail_after: int | None = None) -> Warehouse:
     wh = Warehouse(spark, root, users_base=history(spark, folder), facts_base=stored_fact(spark, folder))
     user_rows = read_lines(spark, folder, "user_rows")
@@ -63,7 +63,7 @@ def stream_users_history(spark: SparkSession, folder: str, root: str | None = No
     """Maintain the users dimension from the landing folder read as a
     stream, one users file per step, and return the dimension. Pass the
     ``root`` of an earlier run to resume it."""
-    wh = _stream_load(spark, folder, root or new_run_folder(spark, "stream-users"), ("users",), False)
+    wh = stream_load(spark, folder, root or new_run_folder(spark, "stream-users"), ("users",), False)
     return wh.users.resolved()
 
 
@@ -71,7 +71,7 @@ def stream_transactions_upsert(spark: SparkSession, folder: str, root: str | Non
     """Maintain the transactions fact from the landing folder read as a
     stream, one upsert per transactions file, and return the fact. Pass the
     ``root`` of an earlier run to resume it."""
-    wh = _stream_load(spark, folder, root or new_run_folder(spark, "stream-transactions"), ("transactions",), False)
+    wh = stream_load(spark, folder, root or new_run_folder(spark, "stream-transactions"), ("transactions",), False)
     return wh.facts.resolved()
 
 
@@ -79,7 +79,7 @@ def watch_and_load(spark: SparkSession, folder: str, root: str | None = None) ->
     """Watch the landing folder as a stream and load every new file into its
     table, staging files of unknown tables; returns one row per handled file
     with its outcome and the batch that committed it."""
-    wh = _stream_load(spark, folder, root or new_run_folder(spark, "watch"), ("users", "transactions"), True)
+    wh = stream_load(spark, folder, root or new_run_folder(spark, "watch"), ("users", "transactions"), True)
     return wh.progress.batches().select("file_id", "file_name", "table_name", "outcome", "n_lines", "batch_id")
 
 
@@ -90,12 +90,12 @@ def restart_after_failure(spark: SparkSession, folder: str, fail_after: int = 3)
     row counts of both runs and whether they hold the same rows."""
     interrupted = new_run_folder(spark, "restart")
     try:
-        _stream_load(spark, folder, interrupted, ("users", "transactions"), True, fail_after=fail_after)
+        stream_load(spark, folder, interrupted, ("users", "transactions"), True, fail_after=fail_after)
     except Exception as e:  # the stream surfaces the stop as a query failure
         if "stopped after recording" not in str(e):
             raise
-    resumed = _stream_load(spark, folder, interrupted, ("users", "transactions"), True)
-    clean = _stream_load(spark, folder, new_run_folder(spark, "uninterrupted"), ("users", "transactions"), True)
+    resumed = stream_load(spark, folder, interrupted, ("users", "transactions"), True)
+    clean = stream_load(spark, folder, new_run_folder(spark, "uninterrupted"), ("users", "transactions"), True)
     pairs = {
         "users": (resumed.users.resolved(), clean.users.resolved()),
         "transactions": (resumed.facts.resolved(), clean.facts.resolved()),
