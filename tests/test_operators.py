@@ -2,6 +2,7 @@
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
 from landfall.plans import transactions
@@ -53,3 +54,18 @@ def test_batch_table_rewrites_and_resolves(spark):
     assert sorted(tuple(r) for r in table.resolved().collect()) == [(2, "B"), (3, "c")]
     assert sorted(tuple(r) for r in table.resolved(before=2).collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert table.last_batch() == 2
+
+
+def test_a_load_of_many_batches_is_stored_in_few_files(spark):
+    """Made-up rows: 300 batches, each with rows in every partition."""
+    st = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
+    table = BatchTable(spark, new_run_folder(spark, "test-many-batches"), ["id"], st)
+    rows = lambda first, v: spark.range(0, 6000, 1, 4).selectExpr("id", f"{v}L as v", f"cast({first} + id % 300 as int) as batch_id")
+    table.write(rows(1, 1), 1)
+    assert len(spark.read.parquet(table.path).inputFiles()) <= 4
+    assert table.last_batch() == 300
+    # A load that begins within another one takes the place of its later batches.
+    table.write(rows(101, 2).where("batch_id <= 250"), 101)
+    written = {(r["batch_id"], r["v"]) for r in table.batches().select("batch_id", "v").distinct().collect()}
+    assert written == {(b, 1 if b <= 100 else 2) for b in range(1, 251)}
+    assert {r["v"] for r in table.batches(before=101).select("v").distinct().collect()} == {1}
