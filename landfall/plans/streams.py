@@ -104,10 +104,11 @@ def restart_after_failure(spark: SparkSession, folder: str, fail_after: int = 3)
             clean.progress.batches().drop("batch_id"),
         ),
     }
-    rows = [
-        (name, a.count(), b.count(), a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
-        for name, (a, b) in pairs.items()
-    ]
+    rows = []
+    for name, (a, b) in pairs.items():
+        n, m = a.count(), b.count()
+        # Of as many rows on both sides, none is over there if none is missing here.
+        rows.append((name, n, m, n == m and a.exceptAll(b).isEmpty()))
     return spark.createDataFrame(rows, "table_name string, rows_resumed long, rows_uninterrupted long, identical boolean")
 
 
