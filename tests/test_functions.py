@@ -34,6 +34,13 @@ def test_parse_date_text_is_strict(spark):
     assert got == [dt.date(2000, 2, 29)] + [None] * 11
 
 
+def test_parse_date_text_in_other_formats(spark):
+    assert _one(spark, ["01/02/1990\n", "01/02/1990"], parse_date_text) == [None, dt.date(1990, 2, 1)]
+    for fmt, text in (("yyyy-MM-dd", "1990-02-01"), ("yyyyMMdd", "19900201"), ("MM/yyyy", "02/1990")):
+        got = _one(spark, [text, f"{text} ", "0000-00-00"], lambda c: parse_date_text(c, fmt))
+        assert got == [dt.date(1990, 2, 1), None, None]
+
+
 def test_parse_midnight_timestamp(spark):
     assert _one(spark, ["05/03/2024", "5/3/2024"], parse_midnight_timestamp) == [
         dt.datetime(2024, 3, 5), None]

@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.operators.cleaning import loadable_transactions, transaction_rejects, value_sets
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
 from landfall.plans import transactions
 from landfall.sources.batch_table import BatchTable
@@ -69,3 +70,20 @@ def test_a_load_of_many_batches_is_stored_in_few_files(spark):
     written = {(r["batch_id"], r["v"]) for r in table.batches().select("batch_id", "v").distinct().collect()}
     assert written == {(b, 1 if b <= 100 else 2) for b in range(1, 251)}
     assert {r["v"] for r in table.batches(before=101).select("v").distinct().collect()} == {1}
+
+
+def test_rejects_and_loadable_lines_share_their_value_sets(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 7, "a", 1.0, []), (1, 2, 7, "a", 1.0, []), (1, 3, 8, "a", 1.0, []), (1, 4, 8, "b", 1.0, []),
+         (1, 5, 8, None, 1.0, ["user_id"]), (2, 1, 8, "b", 1.0, []), (2, 2, None, "b", 1.0, ["id"])],
+        "file_id long, line_no int, id long, user_id string, amount double, missing array<string>",
+    ).withColumn("transaction_date", F.lit("2024-01-01").cast("timestamp_ntz"))
+    sets = value_sets(lines)
+    assert {(r.file_id, r.id, r.agreed) for r in sets.collect()} == {(1, 7, True), (1, 8, False), (2, 8, True)}
+    # Without the lines' values, both must get by with the sets.
+    loadable = loadable_transactions(lines.limit(0), sets).collect()
+    assert sorted((r.file_id, r.id, r.user_id) for r in loadable) == [(1, 7, "a"), (2, 8, "b")]
+    rejects = {(r.file_id, r.line_no): r.reasons for r in transaction_rejects(lines, sets).collect()}
+    assert rejects == {
+        (1, 3): ["duplicate_id"], (1, 4): ["duplicate_id"], (1, 5): ["user_id", "duplicate_id"], (2, 2): ["id"],
+    }
