@@ -1,11 +1,15 @@
 """Numbering, upserts and batch tables on rows built here."""
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.operators.cleaning import loadable_transactions, transaction_rejects, value_sets
+from landfall.operators.cleaning import conflicts, loadable_transactions, transaction_rejects, value_sets
+from landfall.operators.facts import FACT_SCHEMA, apply_fact_steps
 from landfall.operators.numbering import hex_prefix_bucket, number_rows
+from landfall.operators.scd2 import DIM_SCHEMA, apply_user_steps
 from landfall.plans import transactions
 from landfall.sources.batch_table import BatchTable
 from landfall.sources.tables import new_run_folder
@@ -87,3 +91,42 @@ def test_rejects_and_loadable_lines_share_their_value_sets(spark):
     assert rejects == {
         (1, 3): ["duplicate_id"], (1, 4): ["duplicate_id"], (1, 5): ["user_id", "duplicate_id"], (2, 2): ["id"],
     }
+
+
+def test_upserts_settle_repeats_and_conflicts_of_each_step(spark):
+    day, at = dt.datetime(2024, 1, 1), [dt.datetime(2024, 2, n) for n in (1, 2, 3)]
+    stored = spark.createDataFrame([(1, "a", 1.0, day, day, day)], FACT_SCHEMA)
+    lines = [
+        (1, 1, "a", 2.0), (1, 1, "a", 2.0),  # a repeat counts once
+        (2, 1, "a", 3.0), (2, 1, "b", 3.0),  # two users for one id: left out of this step
+        (3, 1, "a", 3.0),
+        (2, 2, "c", 5.0), (3, 2, "c", 5.0),  # the second changes nothing
+    ]
+    steps = spark.createDataFrame(
+        [(step, i, at[step - 1], user, amount, day) for step, i, user, amount in lines],
+        "step int, id long, as_of timestamp_ntz, user_id string, amount double, transaction_date timestamp_ntz",
+    )
+    written = [(r.batch_id, r.id, r.user_id, r.amount, r.created_at) for r in apply_fact_steps(stored, steps).collect()]
+    assert sorted(written) == [(1, 1, "a", 2.0, day), (2, 2, "c", 5.0, at[1]), (3, 1, "a", 3.0, day)]
+
+
+def test_conflicts_are_the_value_sets_that_disagree(spark):
+    day = dt.datetime(2024, 1, 1)
+    lines = [(1, 7, "a", 1.0), (1, 7, "a", 2.0), (1, 8, "a", 1.0), (1, 8, "a", 1.0), (2, 7, "a", 1.0), (2, 9, None, 1.0), (2, 9, "a", 1.0)]
+    conformed = spark.createDataFrame(
+        [(*line, day) for line in lines], "file_id long, id long, user_id string, amount double, transaction_date timestamp_ntz"
+    )
+    assert [tuple(r) for r in conflicts(conformed).collect()] == [(1, 7, False)]
+    assert value_sets(conformed).where("not agreed").select("file_id", "id", "agreed").collect() == conflicts(conformed).collect()
+
+
+def test_versions_are_computed_once_for_numbering(spark):
+    at, held = dt.datetime(2024, 2, 1), []
+    steps = spark.createDataFrame(
+        [(1, at, "a@x.org", "A", at.date()), (2, at, "a@x.org", "B", at.date())],
+        "step int, as_of timestamp_ntz, email string, name string, date_of_birth date",
+    )
+    once = lambda rows: held.append(rows.count()) or rows
+    changes = apply_user_steps(spark.createDataFrame([], DIM_SCHEMA), steps, 1, once=once)
+    assert sorted((r.batch_id, r.kind, r.id) for r in changes.collect()) == [(1, "first", 1), (2, "close", 1), (2, "next", 2)]
+    assert held == [2]
