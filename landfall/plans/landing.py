@@ -14,37 +14,22 @@ from pyspark.sql import functions as F
 
 from landfall.operators.routing import classify_files, sequence_files
 from landfall.plans.common import INPUTS_SQL, LANDING_FOLDER, listing
-from landfall.plans.loading import load_folder_tables
+from landfall.plans.loading import Warehouse, load_folder_tables
 from landfall.plans.transactions import stored_fact
 from landfall.plans.users import history
-from landfall.sources.tables import read_table
 
 REPORT_COLUMNS = ("file_id", "table_name", "outcome", "n_lines", "seq")
 
 
-def file_report(spark: SparkSession, folder: str) -> DataFrame:
+def file_report(wh: Warehouse, listed: DataFrame) -> DataFrame:
     """Per listed file: table name, outcome (ignored, staged, empty,
     loaded), lines in its row table, and ``seq`` of loaded and empty files
-    in landing order."""
-    files = classify_files(listing(spark, folder), LANDING_FOLDER)
-    users = read_table(spark, folder, "user_rows").groupBy("file_id").agg(F.count(F.lit(1)).alias("_nu"))
-    txns = read_table(spark, folder, "txn_rows").groupBy("file_id").agg(F.count(F.lit(1)).alias("_nt"))
-    counted = files.join(users, "file_id", "left").join(txns, "file_id", "left")
-    nu, nt = F.coalesce("_nu", F.lit(0)), F.coalesce("_nt", F.lit(0))
-    own = F.when(F.col("route") == "users", nu).otherwise(nt)
-    outcome = (
-        F.when(~F.col("handled"), F.lit("ignored"))
-        .when(F.col("route").isNull(), F.lit("staged"))
-        .when(own == 0, F.lit("empty"))
-        .otherwise(F.lit("loaded"))
+    in landing order. Outcomes and counts are those that the warehouse recorded
+    when it committed the file, so a file without a committed load is ignored."""
+    done = wh.progress.batches().select("file_id", "outcome", "n_lines")
+    report = classify_files(listed, LANDING_FOLDER).join(done, "file_id", "left").withColumns(
+        {"outcome": F.coalesce("outcome", F.lit("ignored")), "n_lines": F.coalesce("n_lines", F.lit(0).cast("long"))}
     )
-    n_lines = (
-        F.when(F.col("outcome") == "staged", nu + nt)
-        .when(F.col("outcome") == "loaded", own)
-        .otherwise(F.lit(0))
-        .cast("long")
-    )
-    report = counted.withColumn("outcome", outcome).withColumn("n_lines", n_lines)
     loaded = sequence_files(report.filter(F.col("outcome").isin("loaded", "empty")))
     rest = report.filter(~F.col("outcome").isin("loaded", "empty")).withColumn("seq", F.lit(None).cast("int"))
     return loaded.select(*REPORT_COLUMNS).unionByName(rest.select(*REPORT_COLUMNS))
@@ -59,10 +44,10 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "landing-load", ("users", "transactions"),
         users_base=history(spark, folder), facts_base=stored_fact(spark, folder), stage_unknown=True,
     )
-    report = file_report(spark, folder)
-    report.write.mode("overwrite").parquet(f"{wh.root}/_report")
+    file_report(wh, listing(spark, folder)).write.mode("overwrite").parquet(f"{wh.root}/_report")
+    report = spark.read.parquet(f"{wh.root}/_report")
     retirement(report).write.mode("overwrite").parquet(f"{wh.root}/_retired")
-    return spark.read.parquet(f"{wh.root}/_report")
+    return report
 
 
 def retirement(report: DataFrame, delete: bool = False) -> DataFrame:
@@ -120,7 +105,7 @@ FROM report
 """
 
 
-def batch_summary(wh) -> DataFrame:
+def batch_summary(wh: Warehouse) -> DataFrame:
     """Per committed batch of a warehouse: its file, table and outcome, the
     lines it rejected, and what it wrote (users versions opened, closed and
     purged; transactions inserted and updated). One aggregation per table."""
