@@ -49,3 +49,23 @@ def test_every_format_gives_the_same_transactions(spark, tmp_path):
 def test_no_files(spark):
     files = spark.createDataFrame([], "path string, file_id long")
     assert load_flat_transactions(spark, files).count() == 0
+
+
+def test_tasks_follow_the_lines_and_not_the_shuffle_partitions(spark, tmp_path):
+    """Small files of three formats take few tasks, however many partitions a shuffle may have."""
+    names = ["comma.csv", "tab é.txt", "mark.csv"]
+    for name in names:
+        (tmp_path / name).write_bytes(FILES[name])
+    files = spark.createDataFrame([(str(tmp_path / n), i) for i, n in enumerate(names)], "path string, file_id long")
+    context, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    context.setJobGroup("flat-files", "load small files")
+    try:
+        assert load_flat_transactions(spark, files).count() == 6
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("flat-files") for s in tracker.getJobInfo(job).stageIds}
+    done = [info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert done and max(done) < 150
