upsert_transactions: find the value sets of lines once

Symptom: The upsert typed some lines twice and grouped all of them by file and id three times.
Evidence: With 2.4 million lines it read 9.41 million rows and shuffled 718 MB. Stages that started together each filled the cache of typed lines on their own executor.
Fix: The value sets are cached when the few conflicting ones are stored, before anything else reads them. Rejected lines and the upsert both use them, and marking conflicts no longer shuffles lines.
Effect: at 1 GB of input CPU 906 -> 835 s, shuffle 7.46 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 10.38 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3892 -> 3067 s, shuffle 45.11 -> 28.02 GB, spill 10.19 -> 3.86 GB, read 71.14 -> 61.76 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 923 -> 836 s, shuffle 6.86 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 8.72 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions import rows_to_json
 from landfall.operators import scd2
-from landfall.operators.cleaning import collapse_repeats, complete_transactions, loadable_transactions, transaction_rejects
+from landfall.operators.cleaning import (
+    collapse_repeats, complete_transactions, loadable_transactions, transaction_rejects, value_sets,
+)
 from landfall.operators.facts import FACT_COLUMNS, FACT_SCHEMA, apply_fact_steps, stamp_audit
 from landfall.plans.loading import load_folder_tables
 from landfall.plans.common import DEFAULT_AS_OF, INPUTS_SQL, conformed_transactions, transactions_files, ts
 from landfall.sources.batch_table import BatchTable
-from landfall.sources.tables import new_run_folder, read_table
+from landfall.sources.tables import new_run_folder, read_table, stored
 
 
 log = logging.getLogger("landfall.transactions")
@@ -25,16 +27,16 @@ def stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_store").select(*FACT_COLUMNS)
 
 
-def _write_rejects(spark: SparkSession, conformed: DataFrame) -> None:
-    rejects = transaction_rejects(conformed).select("file_id", "line_no", "id", "reasons")
+def _write_rejects(spark: SparkSession, conformed: DataFrame, sets: DataFrame) -> None:
+    rejects = transaction_rejects(conformed, sets).select("file_id", "line_no", "id", "reasons")
     rejects.write.mode("overwrite").parquet(new_run_folder(spark, "rejects-transactions"))
 
 
 def _upsert(spark: SparkSession, folder: str, steps: DataFrame, purpose: str) -> DataFrame:
-    stored = stored_fact(spark, folder)
-    store = BatchTable(spark, new_run_folder(spark, purpose), ["id"], FACT_SCHEMA, base=stored)
+    fact = stored_fact(spark, folder)
+    store = BatchTable(spark, new_run_folder(spark, purpose), ["id"], FACT_SCHEMA, base=fact)
     metrics = Observation(f"{purpose}-load")
-    changes = apply_fact_steps(stored, steps).observe(
+    changes = apply_fact_steps(fact, steps).observe(
         metrics,
         F.count_if(F.col("created_at") == F.col("updated_at")).alias("n_inserted_or_first"),
         F.count(F.lit(1)).alias("n_written"),
@@ -50,14 +52,19 @@ def upsert_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
     inserted, changed ones updated, nothing deleted. Rejected lines are
     written with reasons. A retry rewrites the same batch."""
     conformed = conformed_transactions(spark, folder).persist()
-    _write_rejects(spark, conformed)
-    lines = loadable_transactions(conformed)
+    sets = value_sets(conformed).persist()
+    # Storing the conflicts fills both caches, each line being typed once. They are
+    # few, and once stored, Spark knows that and need not shuffle the lines to mark them.
+    conflicts = stored(sets.filter(~F.col("agreed")))
+    _write_rejects(spark, conformed, conflicts)
+    conformed.unpersist()
+    lines = loadable_transactions(conformed, sets)
     latest = F.max_by(F.struct("user_id", "amount", "transaction_date"), F.struct("landed_at", "file_id"))
     steps = lines.groupBy("id").agg(latest.alias("_l")).select(
         "id", F.lit(1).alias("step"), ts(as_of).alias("as_of"), "_l.*"
     )
     result = _upsert(spark, folder, steps, "transactions-upsert")
-    conformed.unpersist()
+    sets.unpersist()
     return result
 
 
