op4_near_duplicates: let the JVM compile the comparison of pairs

Symptom: Comparing candidates for near duplicates took far more CPU than their number explains.
Evidence: The join condition, written out for each of 18 chunks several times, became a Java method of 36,214 bytes. The JVM compiles none above 8,000, so it interpreted this one for all 3.6 million pairs.
Fix: Array functions hold the comparison of chunks, and tests that rule out most pairs come first. The same pairs remain.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 591 -> 539 s, shuffle 2.26 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.98 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 11834 -> 2513 s, shuffle 30.76 -> 24.22 GB, spill 7.38 -> 0.00 GB, read 18.80 -> 18.29 GB, longest task 540 -> 28 s, peak JVM execution memory of a task 1946 -> 235 MB; with hot keys, at 0.6 GB of input CPU 20169 -> 851 s, shuffle 2.14 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.82 GB, longest task 2015 -> 47 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -126,13 +126,34 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def chunk_distance(a: str, b: str, chunk: int) -> str:
-    """SQL for the number of values in which two signatures differ within a chunk."""
+def chunk_distance(a: str, b: str) -> str:
+    """SQL for the number of values in which two chunks differ."""
     low, high = "35887507618889599", "36170086419038336"  # 0x7f and 0x80 in each of seven bytes
-    differ = f"({a}[{chunk}] ^ {b}[{chunk}])"
+    differ = f"({a} ^ {b})"
     return f"bit_count(((({differ} & {low}) + {low}) | {differ}) & {high})"
 
 
+def candidates(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents with different labels that share a key and
+    may be similar enough. Each pair counts once: under its first chunk with one
+    difference at most, and the first slot there."""
+    # Array functions keep the condition short. Written out for every chunk, it makes a
+    # Java method too long for the JVM to compile, so it would be interpreted for each pair.
+    distances = f"zip_with(x.signature, y.signature, (p, q) -> {chunk_distance('p', 'q')})"
+    here = chunk_distance("x.signature[x.place div 8]", "y.signature[x.place div 8]")
+    # Sets of together s shingles that differ in d are similar enough if (100 + percent) * d <= (100 - percent) * s.
+    differ = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_BITS // 64))
+    return apart.alias("x").join(
+        apart.alias("y"),
+        F.expr(
+            f"x.key = y.key and x.place = y.place and x.label < y.label and (x.place % 8 = 0 or {here} = 1)"
+            f" and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"
+            f" and aggregate({distances}, 0, (sum, d) -> sum + d) <= {chunk_values(percent)[1]}"
+            f" and forall(slice({distances}, 1, int(x.place div 8)), d -> d > 1)"
+        ),
+    ).selectExpr("x.one as a", "y.one as b")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -150,8 +171,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     named by its smallest ``doc_id``. Fewer than five words are one shingle.
     Documents without words are linked with nothing.
     """
-    size, most = chunk_values(percent)
-    chunks = VALUES // size
+    size, _ = chunk_values(percent)
     sketched = stored(sketches(docs, size))
     classes = sketched.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
         F.min("doc_id").alias("one"), F.count("*").alias("copies"),
@@ -179,21 +199,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     apart = apart.where("one <> hub").join(split.select("key"), "key", "left_semi")
     sketch = ["signature", "parity", "n_shingles"]
     apart = stored(apart.join(classes.select("one", *sketch), "one").select("key", "place", "one", "label", *sketch))
-    # Each pair counts once: under its first chunk with one difference at most, and the first slot there.
-    distances = [chunk_distance("x.signature", "y.signature", i) for i in range(chunks)]
-    first = " and ".join(f"(x.place < {8 * i + 8} or {d} > 1)" for i, d in enumerate(distances))
-    chunk_now = "case " + " ".join(f"when x.place < {8 * i + 8} then {d}" for i, d in enumerate(distances)) + " end"
-    # Sets of together s shingles that differ in d are similar enough if (100 + percent) * d <= (100 - percent) * s.
-    differ = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_BITS // 64))
-    pairs = apart.alias("x").join(
-        apart.alias("y"),
-        F.expr(
-            f"x.key = y.key and x.place = y.place and x.label < y.label and {' + '.join(distances)} <= {most}"
-            f" and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)"
-            f" and {first} and (x.place % 8 = 0 or {chunk_now} = 1)"
-        ),
-    )
-    more = confirmed(pairs.selectExpr("x.one as a", "y.one as b"), sets, percent)
+    more = confirmed(candidates(apart, percent), sets, percent)
     labels = components(links.union(more)).withColumnRenamed("id", "one")
     named = classes.join(labels, "one", "left").select("set_a", "set_b", "n_shingles", F.coalesce("label", "one").alias("component_id"))
     return sketched.join(named, ["set_a", "set_b", "n_shingles"], "left").select(
