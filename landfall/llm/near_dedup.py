op4_near_duplicates: find documents that share a key in one shuffle

Symptom: Finding the documents that meet under a key shuffled every key twice and sorted all of them before the first shuffle.
Evidence: On 0.51 GB, 29.7 million keys were listed twice, once to choose a hub for each and once to join it back, though only 1.3 million rows share a key.
Fix: A window counts the documents of each key and chooses the hub among them, so keys are listed and shuffled once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 591 -> 539 s, shuffle 2.26 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.98 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 11834 -> 2513 s, shuffle 30.76 -> 24.22 GB, spill 7.38 -> 0.00 GB, read 18.80 -> 18.29 GB, longest task 540 -> 28 s, peak JVM execution memory of a task 1946 -> 235 MB; with hot keys, at 0.6 GB of input CPU 20169 -> 851 s, shuffle 2.14 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.82 GB, longest task 2015 -> 47 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.tables import settled
@@ -185,8 +185,11 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .select("one", "copies", "chunk", "part", F.posexplode(F.expr(f"array({slots})")).alias("slot", "mask"))
         .selectExpr("one", "copies", "chunk * 8 + slot as place", "xxhash64(chunk * 8 + slot, part & cast(mask as long)) as key")
     )
-    hubs = keyed.groupBy("key").agg(F.min(F.struct(-F.col("copies"), "one")).alias("hub"), F.count("*").alias("n"))
-    met = stored(keyed.join(hubs.where("n > 1"), "key").select("key", "place", "one", F.col("hub.one").alias("hub"), "n"))
+    # Most keys have one document and need no hub. A window tells that from a single shuffle.
+    same_key = Window.partitionBy("key")
+    hub = F.min(F.struct(-F.col("copies"), "one")).over(same_key)["one"].alias("hub")
+    shared = keyed.withColumn("n", F.count("*").over(same_key)).where("n > 1")
+    met = stored(shared.select("key", "place", "one", hub, "n"))
     sets = stored(
         shingle_sets(documents(docs).join(met.select(F.col("one").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     )
